@@ -24,7 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridrollup.functions.timeparse import parse_event_time
+from gridrollup.functions.timeparse import parse_stripped_time, strip_text
+from gridrollup.operators.stages import fence
 
 RECORD_KEYS = ("topic", "topic_partition", "msg_offset")
 DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
@@ -54,36 +55,41 @@ def explode_lines(messages: DataFrame, keep: tuple[str, ...] = ("topic", "topic_
             .select(*keep, (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
 
 
-def json_object(line: Column | str) -> Column:
-    """The line as ``map<string, variant>`` when it is exactly one JSON object, else NULL.
+def json_values(line: Column | str) -> Column:
+    """The line parsed as an ``array<variant>`` of its top-level values.
 
-    Wrapping the line in brackets makes the parser reject trailing content,
-    which it would otherwise ignore.
+    Wrapping the line in brackets makes the parser reject trailing content
+    that it would otherwise ignore: a line holding one JSON object gives an
+    array of size 1.  NULL when the line is not valid JSON.
     """
     c = F.col(line) if isinstance(line, str) else line
-    wrapped = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
-    values = F.try_variant_get(wrapped, "$", "array<variant>")
+    return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))), "$", "array<variant>")
+
+
+def object_of(values: Column) -> Column:
+    """``map<string, variant>`` when ``values`` holds exactly one JSON object.
+
+    Pass a column reference: it is used twice.
+    """
     return F.when(F.size(values) == 1, F.try_variant_get(values[0], "$", "map<string,variant>"))
 
 
-def field_text(obj: Column, name: str) -> Column:
-    """Text of a field; missing or JSON null gives ''."""
-    v = F.element_at(obj, F.lit(name))
-    return F.when(v.isNull() | F.is_variant_null(v), F.lit("")).otherwise(F.try_variant_get(v, "$", "string"))
+def with_json_object(lines: DataFrame, line_col: str = "line", out: str = "_obj") -> DataFrame:
+    """Add ``out``: the line as a map of its top-level fields, or NULL when the
+    line is not exactly one JSON object.  The line is parsed once."""
+    keep = [c for c in lines.columns if c != out]
+    return (lines.select(*keep, json_values(line_col).alias("_values"))
+            .select(*keep, object_of(F.col("_values")).alias(out)))
+
+
+def _absent(v: Column) -> Column:
+    return v.isNull() | F.is_variant_null(v)
 
 
-def _measure(obj: Column, name: str) -> tuple[Column, Column]:
-    """(value as float, ok flag) under the measure rules."""
+def field_text(obj: Column, name: str) -> Column:
+    """Text of a field; missing or JSON null gives ''."""
     v = F.element_at(obj, F.lit(name))
-    kind = F.schema_of_variant(v)
-    text = F.try_variant_get(v, "$", "string")
-    absent = v.isNull() | F.is_variant_null(v)
-    numeric = kind.rlike(_NUMERIC_VARIANT)
-    decimal_text = (kind == "STRING") & text.rlike(DECIMAL_TEXT)
-    value = (F.when(absent, F.lit(0.0).cast("float"))
-             .when(numeric, F.try_variant_get(v, "$", "float"))
-             .when(decimal_text, text.try_cast("float")))
-    return value, absent | numeric | decimal_text
+    return F.when(_absent(v), F.lit("")).otherwise(F.try_variant_get(v, "$", "string"))
 
 
 def time_text(obj: Column) -> Column:
@@ -95,29 +101,49 @@ def time_text(obj: Column) -> Column:
 def decode_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add typed reading columns and ``reject_reason`` to a frame of lines.
 
-    Keeps every input column.  Parsing happens once per line: the variant is
-    projected first, then read by the typed columns.
+    Keeps every input column.  The work is staged so each costly step runs
+    once per line: parse the line, then pull the fields out of the parsed
+    object, then type them.  (Spark does not share sub-expressions that sit
+    inside CASE branches, so a single nested expression would re-parse.)
     """
-    parsed = lines.withColumn("_obj", json_object(line_col))
+    keep = list(lines.columns)
     obj = F.col("_obj")
-    mw, mw_ok = _measure(obj, "megawatts")
-    price, price_ok = _measure(obj, "pool_price_cad")
-    typed = parsed.select(
-        "*",
-        parse_event_time(time_text(obj)).alias("_recorded_at"),
-        field_text(obj, "region_id").alias("_region_id"),
-        field_text(obj, "asset_type").alias("_asset_type"),
-        mw.alias("_megawatts"), price.alias("_pool_price_cad"),
-        (mw_ok & price_ok).alias("_measures_ok"),
-    )
-    reason = (F.when(F.col("_obj").isNull(), F.lit(BAD_JSON))
+    staged = (with_json_object(lines, line_col)
+              .select(*keep, "_obj",
+                      strip_text(time_text(obj)).alias("_tt"),
+                      field_text(obj, "region_id").alias("_region_id"),
+                      field_text(obj, "asset_type").alias("_asset_type"),
+                      F.element_at(obj, F.lit("megawatts")).alias("_mw"),
+                      F.element_at(obj, F.lit("pool_price_cad")).alias("_price"))
+              .select(*keep, "_obj", "_region_id", "_asset_type",
+                      parse_stripped_time(F.col("_tt")).alias("_recorded_at"),
+                      *[c for m in ("_mw", "_price") for c in (
+                          _absent(F.col(m)).alias(f"{m}_absent"),
+                          F.schema_of_variant(m).alias(f"{m}_kind"),
+                          F.try_variant_get(m, "$", "string").alias(f"{m}_text"),
+                          F.try_variant_get(m, "$", "float").alias(f"{m}_num"))]))
+
+    def measure(m: str) -> tuple[Column, Column]:
+        absent, kind = F.col(f"{m}_absent"), F.col(f"{m}_kind")
+        text, num = F.col(f"{m}_text"), F.col(f"{m}_num")
+        numeric = kind.rlike(_NUMERIC_VARIANT)
+        decimal_text = (kind == "STRING") & text.rlike(DECIMAL_TEXT)
+        value = (F.when(absent, F.lit(0.0).cast("float"))
+                 .when(numeric, num)
+                 .when(decimal_text, text.try_cast("float")))
+        return value, absent | numeric | decimal_text
+
+    mw, mw_ok = measure("_mw")
+    price, price_ok = measure("_price")
+    reason = (F.when(obj.isNull(), F.lit(BAD_JSON))
               .when(F.col("_recorded_at").isNull(), F.lit(BAD_TIME))
-              .when(~F.col("_measures_ok"), F.lit(BAD_MEASURE)))
-    typed = typed.withColumn("reject_reason", reason)
+              .when(~(mw_ok & price_ok), F.lit(BAD_MEASURE)))
+    typed = staged.select(*keep, "_region_id", "_asset_type", "_recorded_at",
+                          mw.alias("_megawatts"), price.alias("_pool_price_cad"),
+                          reason.alias("reject_reason"))
     ok = F.col("reject_reason").isNull()
-    out = [c for c in lines.columns]
     return typed.select(
-        *out,
+        *keep,
         F.when(ok, F.col("_recorded_at")).alias("recorded_at"),
         F.when(ok, F.col("_region_id")).alias("region_id"),
         F.when(ok, F.col("_asset_type")).alias("asset_type"),
@@ -134,7 +160,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     recorded_at, region_id, asset_type, megawatts, pool_price_cad,
     reject_reason.  Works on batch and streaming frames alike.
     """
-    decoded = decode_lines(explode_lines(messages))
+    decoded = fence(decode_lines(explode_lines(messages)))
     return decoded.select("topic", "topic_partition", "msg_offset", "line_no", "sent_at",
                           "recorded_at", "region_id", "asset_type", "megawatts",
                           "pool_price_cad", "reject_reason", "line")

@@ -24,7 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_PATTERN = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2})(?:\.\d+)?(Z|[+-]\d{2}:\d{2})?)?$"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+ISO_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
 EPOCH_PATTERN = r"^\d{10}$"
 COMPACT_PATTERN = r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})$"
 RFC1123_PATTERN = r"^[A-Za-z]{3}, (\d{2}) ([A-Za-z]{3}) (\d{4}) (\d{2}:\d{2}:\d{2}) GMT$"
@@ -32,51 +33,49 @@ DAY_FIRST_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}:\d{2}:\d{2})$"
 # English month abbreviations used by RFC 1123 dates, January first.
 MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun",
                        "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
-_CANONICAL_FORMAT = "yyyy-MM-dd HH:mm:ssXXX"
+# No offset in the text means the session zone, which jobs pin to UTC.
+_CANONICAL_FORMAT = "yyyy-MM-dd HH:mm:ss[XXX]"
 
 
-def _strip(text: Column) -> Column:
+def strip_text(text: Column) -> Column:
+    """Text without surrounding white space."""
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
-def canonical_time_text(text: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss±hh:mm`` for the calendar shapes, else NULL."""
-    s = _strip(text)
+def canonical_time_text(s: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` plus any offset (``Z``, ``±hh:mm``) for the
+    calendar shapes of a stripped text, else NULL.
+
+    Only the branch whose shape matches evaluates its extractions.
+    """
 
     def g(pattern: str, idx: int) -> Column:
         return F.regexp_extract(s, pattern, idx)
 
-    iso_zone = g(ISO_PATTERN, 3)
-    iso = F.concat(
-        g(ISO_PATTERN, 1), F.lit(" "),
-        F.when(g(ISO_PATTERN, 2) == "", F.lit("00:00:00")).otherwise(g(ISO_PATTERN, 2)),
-        F.when(iso_zone.isin("", "Z"), F.lit("+00:00")).otherwise(iso_zone),
-    )
-    compact = F.concat(
-        g(COMPACT_PATTERN, 1), F.lit("-"), g(COMPACT_PATTERN, 2), F.lit("-"), g(COMPACT_PATTERN, 3),
-        F.lit(" "), g(COMPACT_PATTERN, 4), F.lit(":"), g(COMPACT_PATTERN, 5), F.lit(":"),
-        g(COMPACT_PATTERN, 6), F.lit("+00:00"),
-    )
     month_no = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), g(RFC1123_PATTERN, 2))
     rfc = F.concat(
         g(RFC1123_PATTERN, 3), F.lit("-"), F.lpad(month_no.cast("string"), 2, "0"), F.lit("-"),
-        g(RFC1123_PATTERN, 1), F.lit(" "), g(RFC1123_PATTERN, 4), F.lit("+00:00"),
-    )
-    day_first = F.concat(
-        g(DAY_FIRST_PATTERN, 3), F.lit("-"), g(DAY_FIRST_PATTERN, 2), F.lit("-"),
-        g(DAY_FIRST_PATTERN, 1), F.lit(" "), g(DAY_FIRST_PATTERN, 4), F.lit("+00:00"),
+        g(RFC1123_PATTERN, 1), F.lit(" "), g(RFC1123_PATTERN, 4),
     )
-    return (F.when(s.rlike(ISO_PATTERN), iso)
-            .when(s.rlike(COMPACT_PATTERN), compact)
-            .when(s.rlike(RFC1123_PATTERN) & (month_no > 0), rfc)
-            .when(s.rlike(DAY_FIRST_PATTERN), day_first))
+    return (F.when(s.rlike(ISO_PATTERN), F.regexp_replace(s, ISO_PATTERN, "$1 $2$3"))
+            .when(s.rlike(DATE_PATTERN), F.concat(s, F.lit(" 00:00:00")))
+            .when(s.rlike(COMPACT_PATTERN), F.regexp_replace(s, COMPACT_PATTERN, "$1-$2-$3 $4:$5:$6"))
+            .when(s.rlike(RFC1123_PATTERN), F.when(month_no > 0, rfc))
+            .when(s.rlike(DAY_FIRST_PATTERN), F.regexp_replace(s, DAY_FIRST_PATTERN, "$3-$2-$1 $4")))
 
 
-def parse_event_time(text: Column | str) -> Column:
-    """Whole-second UTC timestamp for an accepted event-time text, else NULL."""
-    c = F.col(text) if isinstance(text, str) else text
-    s = _strip(c)
-    from_calendar = F.try_to_timestamp(canonical_time_text(c), F.lit(_CANONICAL_FORMAT))
+def parse_stripped_time(s: Column) -> Column:
+    """As :func:`parse_event_time` for a text already stripped of white space.
+
+    Pass a column reference: the text is used by several branches.
+    """
+    from_calendar = F.try_to_timestamp(canonical_time_text(s), F.lit(_CANONICAL_FORMAT))
     from_epoch = F.timestamp_seconds(s.try_cast("long"))
     parsed = F.when(s.rlike(EPOCH_PATTERN), from_epoch).otherwise(from_calendar)
     return F.date_trunc("second", parsed)
+
+
+def parse_event_time(text: Column | str) -> Column:
+    """Whole-second UTC timestamp for an accepted event-time text, else NULL."""
+    c = F.col(text) if isinstance(text, str) else text
+    return parse_stripped_time(strip_text(c))

@@ -9,7 +9,7 @@ from gridrollup.functions.buckets import month_key
 from gridrollup.functions.messages import decode_messages
 from gridrollup.schemas import RAW_STREAM
 from gridrollup.session import configure, work_dir
-from gridrollup.sources.tables import append_raw, scan_table
+from gridrollup.sources.tables import append_raw, scan_table, spread_for_cpu
 
 STREAM_COLUMNS = tuple(RAW_STREAM.fieldNames())
 
@@ -29,7 +29,7 @@ def accepted_readings(decoded: DataFrame, keep_arrival: bool = False) -> DataFra
 
 def stream_readings(spark: SparkSession, data_dir: str, keep_arrival: bool = False) -> DataFrame:
     """Every reading the stream ingest stores, decoded from the archived topic."""
-    return accepted_readings(decode_messages(scan_table(spark, data_dir, "grid_messages")), keep_arrival)
+    return accepted_readings(decode_messages(spread_for_cpu(scan_table(spark, data_dir, "grid_messages"))), keep_arrival)
 
 
 def staged_stream_readings(spark: SparkSession, data_dir: str) -> DataFrame:

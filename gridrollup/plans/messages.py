@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridrollup.functions.messages import (
-    body_lines, decode_messages as decode_frame, explode_lines, json_object, time_text,
+    body_lines, decode_messages as decode_frame, explode_lines, time_text, with_json_object,
 )
 from gridrollup.functions.timeparse import parse_event_time
 from gridrollup.operators.profiles import (
@@ -15,7 +15,7 @@ from gridrollup.operators.profiles import (
 )
 from gridrollup.functions.messages import field_text
 from gridrollup.plans.inputs import open_inputs
-from gridrollup.sources.tables import scan_table
+from gridrollup.sources.tables import scan_table, spread_for_cpu
 
 DECODED_COLUMNS = ("topic", "topic_partition", "msg_offset", "line_no", "sent_at", "recorded_at",
                    "region_id", "asset_type", "megawatts", "pool_price_cad", "reject_reason")
@@ -23,13 +23,13 @@ DECODED_COLUMNS = ("topic", "topic_partition", "msg_offset", "line_no", "sent_at
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     open_inputs(spark)
-    return scan_table(spark, data_dir, "grid_messages")
+    return spread_for_cpu(scan_table(spark, data_dir, "grid_messages"))
 
 
 def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that are exactly one JSON object, with the parsed object as ``_obj``."""
     lines = explode_lines(_messages(spark, data_dir))
-    return lines.withColumn("_obj", json_object("line")).filter(F.col("_obj").isNotNull())
+    return with_json_object(lines).filter(F.col("_obj").isNotNull())
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:

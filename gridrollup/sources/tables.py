@@ -102,3 +102,17 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.delete(hpath, True)
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores before CPU-heavy per-row work.
+
+    A few large files can yield fewer splits than cores (a Parquet row group
+    is the smallest split).  Then one round-robin shuffle of the raw records
+    is cheaper than decoding on a fraction of the cores.  Inputs that already
+    have enough splits, as on a cluster, are returned unchanged.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
