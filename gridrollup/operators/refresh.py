@@ -6,9 +6,8 @@ lookback, floored to the grain so a partially seen bucket never replaces a
 complete one.  Readings behind the cutoff are ignored even when their bucket
 is missing; a longer lookback or a backfill repairs them.
 
-Storage is plain Parquet partitioned by ``window_date``.  A refresh writes the
-new rows of the dates it touches to a staging folder (cutting lineage), then
-replaces just those date partitions.  The cutoff is saved under the run's
+Storage is plain Parquet partitioned by ``window_date``.  A refresh reads only
+the date partitions its delta touches and replaces just those partitions.  The cutoff is saved under the run's
 token before anything is written, so a retried run reuses it.  Writes are
 not atomic across partitions: one writer per fact is assumed.
 """
@@ -26,9 +25,8 @@ from pyspark.sql import types as T
 from gridrollup.functions.buckets import MICROS, floor_micros, micros_literal
 from gridrollup.operators.rollups import regional_rollup
 from gridrollup.operators.upsert import high_water_mark_micros, upsert_by_key
-from gridrollup.session import work_dir
 from gridrollup.sources.tables import (
-    FACT_PARTITION, overwrite_fact_dates, read_fact, read_parquet, remove_own_folder, write_fact,
+    FACT_PARTITION, FACT_STORED, overwrite_fact_dates, read_fact, read_parquet, write_fact,
 )
 from gridrollup.schemas import FACT, FACT_KEYS
 
@@ -78,20 +76,29 @@ def build_fact(readings: DataFrame, fact_path: str, grain: str) -> None:
 
 
 def upsert_into_fact(spark: SparkSession, delta: DataFrame, fact_path: str, grain: str) -> None:
-    """Upsert fact rows by key, rewriting only the date partitions they touch."""
+    """Upsert fact rows by key, rewriting only the date partitions they touch.
+
+    The delta (already aggregated, so small) is cached while its dates are
+    collected; only those date partitions of the stored fact are read
+    (partition pruning), merged with the delta by key, and replaced with a
+    dynamic partition overwrite.  The overwrite replaces a partition only at
+    job commit, after every task has read it, so reading and rewriting the
+    same partitions in one job is safe, also when tasks are retried.
+    """
     current = read_fact(spark, fact_path)
     if current is None:
         write_fact(delta, fact_path, grain)
         return
-    delta = delta.select(*FACT.fieldNames())
-    dates = delta.select(F.to_date("window_start").alias(FACT_PARTITION)).distinct()
-    touched = (current.withColumn(FACT_PARTITION, F.to_date("window_start"))
-               .join(dates, FACT_PARTITION, "left_semi").drop(FACT_PARTITION))
-    rows = upsert_by_key(touched, delta, FACT_KEYS)
-    stage = work_dir(spark, "fact-stage")
-    rows.write.parquet(stage)
-    overwrite_fact_dates(spark.read.schema(FACT).parquet(stage), fact_path, grain)
-    remove_own_folder(spark, stage)
+    delta = delta.select(*FACT.fieldNames()).persist()
+    try:
+        dates = [r[0] for r in delta.select(F.to_date("window_start")).distinct().collect()]
+        if not dates:
+            return
+        touched = (spark.read.schema(FACT_STORED).parquet(fact_path)
+                   .filter(F.col(FACT_PARTITION).isin(dates)).select(*FACT.fieldNames()))
+        overwrite_fact_dates(upsert_by_key(touched, delta, FACT_KEYS), fact_path, grain)
+    finally:
+        delta.unpersist()
 
 
 def _saved_state(spark: SparkSession, state_path: str, token: str) -> RefreshOutcome | None:
@@ -105,9 +112,13 @@ def _saved_state(spark: SparkSession, state_path: str, token: str) -> RefreshOut
 
 
 def _save_state(spark: SparkSession, state_path: str, outcome: RefreshOutcome) -> None:
-    row = [(outcome.run_token, outcome.mark_us, outcome.cutoff_us, outcome.full_build)]
-    (spark.createDataFrame(row, _STATE).coalesce(1)
-     .write.mode("errorifexists").parquet(f"{state_path}/run={outcome.run_token}"))
+    # Built JVM-side from spark.range: no Python worker for a one-row write.
+    row = spark.range(1).select(
+        F.lit(outcome.run_token).alias("run_token"),
+        F.lit(outcome.mark_us).cast("long").alias("mark_us"),
+        F.lit(outcome.cutoff_us).cast("long").alias("cutoff_us"),
+        F.lit(outcome.full_build).alias("full_build"))
+    row.write.mode("errorifexists").parquet(f"{state_path}/run={outcome.run_token}")
 
 
 def refresh_fact(spark: SparkSession, readings: DataFrame, fact_path: str, grain: str,

@@ -124,7 +124,8 @@ def refresh_minutely_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _schedule_inputs(spark: SparkSession, data_dir: str, grain: str):
     open_inputs(spark)
-    readings = stream_readings(spark, data_dir, keep_arrival=True)
+    # Two passes (marks, then the result) read the staged table, not the topic.
+    readings = staged_stream_readings(spark, data_dir)
     prior = scan_table(spark, data_dir, PRIOR_TABLE[grain])
     schedule = plan_schedule(readings, scan_table(spark, data_dir, "refresh_runs"), prior, grain)
     return readings, prior, schedule

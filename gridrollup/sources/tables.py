@@ -70,21 +70,28 @@ def with_fact_partition(df: DataFrame) -> DataFrame:
     return df.withColumn(FACT_PARTITION, F.to_date("window_start"))
 
 
+def _fact_layout(df: DataFrame, grain: str) -> DataFrame:
+    """One task and one file per bucket date, rows in the grain's key order.
+
+    A fact holds aggregates, at most (buckets per day x regions) rows per
+    date, so hashing on the date keeps every write task small without the
+    sampling job a range partitioning would need.
+    """
+    keys = FACT_SORT[grain]
+    return (with_fact_partition(df.select(*FACT_COLUMNS))
+            .repartition(FACT_PARTITION)
+            .sortWithinPartitions(FACT_PARTITION, *keys))
+
+
 def write_fact(df: DataFrame, path: str, grain: str) -> None:
     """First or full build: replace the whole stored fact, in key order."""
-    keys = FACT_SORT[grain]
-    out = (with_fact_partition(df.select(*FACT_COLUMNS))
-           .repartitionByRange(FACT_PARTITION, *keys)
-           .sortWithinPartitions(FACT_PARTITION, *keys))
-    out.write.mode("overwrite").partitionBy(FACT_PARTITION).parquet(path)
+    _fact_layout(df, grain).write.mode("overwrite").partitionBy(FACT_PARTITION).parquet(path)
 
 
 def overwrite_fact_dates(df: DataFrame, path: str, grain: str) -> None:
     """Rewrite the fact's date partitions that ``df`` holds rows for."""
-    keys = FACT_SORT[grain]
-    out = (with_fact_partition(df.select(*FACT_COLUMNS))
-           .repartitionByRange(FACT_PARTITION, *keys))
-    overwrite_partitions(out, path, [FACT_PARTITION], keys)
+    (_fact_layout(df, grain).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(FACT_PARTITION).parquet(path))
 
 
 FACT_STORED = T.StructType([*FACT.fields, T.StructField(FACT_PARTITION, T.DateType())])
