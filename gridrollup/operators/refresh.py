@@ -20,23 +20,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gridrollup.functions.buckets import MICROS, floor_micros, micros_literal
 from gridrollup.operators.rollups import regional_rollup
 from gridrollup.operators.upsert import high_water_mark_micros, upsert_by_key
 from gridrollup.sources.tables import (
-    FACT_PARTITION, FACT_STORED, overwrite_fact_dates, read_fact, read_parquet, write_fact,
+    FACT_PARTITION, FACT_STORED, overwrite_fact_dates, read_fact, write_fact,
 )
 from gridrollup.schemas import FACT, FACT_KEYS
-
-_STATE = T.StructType([
-    T.StructField("run_token", T.StringType()),
-    T.StructField("mark_us", T.LongType()),
-    T.StructField("cutoff_us", T.LongType()),
-    T.StructField("full_build", T.BooleanType()),
-])
-
+from gridrollup.sources.control import read_json, write_json_once
 
 @dataclass(frozen=True)
 class RefreshOutcome:
@@ -101,24 +93,21 @@ def upsert_into_fact(spark: SparkSession, delta: DataFrame, fact_path: str, grai
         delta.unpersist()
 
 
+def _state_file(state_path: str, token: str) -> str:
+    return f"{state_path}/run={token}.json"
+
+
 def _saved_state(spark: SparkSession, state_path: str, token: str) -> RefreshOutcome | None:
-    saved = read_parquet(spark, f"{state_path}/run={token}", _STATE)
+    saved = read_json(spark, _state_file(state_path, token))
     if saved is None:
         return None
-    row = saved.first()
-    if row is None:
-        return None
-    return RefreshOutcome(token, row["mark_us"], row["cutoff_us"], bool(row["full_build"]))
+    return RefreshOutcome(token, saved["mark_us"], saved["cutoff_us"], bool(saved["full_build"]))
 
 
 def _save_state(spark: SparkSession, state_path: str, outcome: RefreshOutcome) -> None:
-    # Built JVM-side from spark.range: no Python worker for a one-row write.
-    row = spark.range(1).select(
-        F.lit(outcome.run_token).alias("run_token"),
-        F.lit(outcome.mark_us).cast("long").alias("mark_us"),
-        F.lit(outcome.cutoff_us).cast("long").alias("cutoff_us"),
-        F.lit(outcome.full_build).alias("full_build"))
-    row.write.mode("errorifexists").parquet(f"{state_path}/run={outcome.run_token}")
+    write_json_once(spark, _state_file(state_path, outcome.run_token),
+                    {"mark_us": outcome.mark_us, "cutoff_us": outcome.cutoff_us,
+                     "full_build": outcome.full_build})
 
 
 def refresh_fact(spark: SparkSession, readings: DataFrame, fact_path: str, grain: str,

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridrollup.functions.buckets import month_key
+from gridrollup.functions.defaults import fill_defaults
 from gridrollup.functions.messages import encode_readings
 from gridrollup.operators.profiles import duplicate_readings
 from gridrollup.operators.quality import month_partition_counts, row_counts
@@ -31,17 +32,23 @@ MISSING_TIME = "missing_time"
 SUMMARY_KEYS = ("load_id", "window_start", "region_id")
 
 
+# Stored value of an omitted field.
+READING_DEFAULTS = {"region_id": "", "asset_type": "", "megawatts": 0.0, "pool_price_cad": 0.0,
+                    "grid_frequency_hz": DEFAULT_FREQUENCY_HZ}
+
+
 def conform_readings(readings: DataFrame) -> DataFrame:
-    """Rows with a reading time, in stored form (see module docstring)."""
-    return (readings.filter(F.col("recorded_at").isNotNull())
+    """Rows with a reading time, in stored form (see module docstring).
+
+    Columns a producer omitted altogether get their defaults too.
+    """
+    filled = fill_defaults(readings.filter(F.col("recorded_at").isNotNull()), READING_DEFAULTS)
+    return (filled
             .select(F.col("load_id").cast("long"),
                     F.date_trunc("millisecond", "recorded_at").alias("recorded_at"),
-                    F.coalesce("region_id", F.lit("")).alias("region_id"),
-                    F.coalesce("asset_type", F.lit("")).alias("asset_type"),
-                    F.coalesce("megawatts", F.lit(0.0)).cast("float").alias("megawatts"),
-                    F.coalesce("pool_price_cad", F.lit(0.0)).cast("float").alias("pool_price_cad"),
-                    F.coalesce("grid_frequency_hz", F.lit(DEFAULT_FREQUENCY_HZ)).cast("float")
-                    .alias("grid_frequency_hz"))
+                    F.col("region_id").cast("string"), F.col("asset_type").cast("string"),
+                    F.col("megawatts").cast("float"), F.col("pool_price_cad").cast("float"),
+                    F.col("grid_frequency_hz").cast("float"))
             .withColumn("yyyymm", month_key("recorded_at")))
 
 

@@ -23,7 +23,7 @@ from gridrollup.streaming.ingest import (
     start_ingest, watermarked_minutely,
 )
 
-FEED_SLICES = 8
+FEED_SLICES = 4
 
 
 def topic_feed(spark: SparkSession, data_dir: str, slices: int = FEED_SLICES) -> str:

@@ -103,14 +103,6 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame | None:
     return None if df is None else df.select(*FACT_COLUMNS)
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder this run created itself (never an input or output)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
-
-
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Spread a scan over all cores before CPU-heavy per-row work.
 

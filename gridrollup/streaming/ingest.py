@@ -30,7 +30,7 @@ from gridrollup.operators.rollups import (
 from gridrollup.operators.refresh import refresh_fact
 from gridrollup.schemas import RAW_STREAM, STREAM_REJECTS
 from gridrollup.sources.tables import (
-    FACT_PARTITION, RAW_SORT, overwrite_fact_dates, overwrite_partitions,
+    FACT_PARTITION, RAW_SORT, overwrite_fact_dates, overwrite_partitions, spread_for_cpu,
 )
 
 BATCH_COL = "ingest_batch"
@@ -145,11 +145,15 @@ class LiveFactSink(BatchSink):
 
     def write(self, spark, decoded, batch_id):
         p = (rollup_partials(accepted_rows(decoded), self.grain)
-             .withColumn(FACT_PARTITION, F.to_date("window_start")))
-        overwrite_partitions(_tag(p, batch_id), self.partials_path, [FACT_PARTITION, BATCH_COL])
-        dates = [r[0] for r in p.select(FACT_PARTITION).distinct().collect()]
-        if not dates:
-            return
+             .withColumn(FACT_PARTITION, F.to_date("window_start"))).persist()
+        try:
+            dates = [r[0] for r in p.select(FACT_PARTITION).distinct().collect()]
+            if not dates:
+                return
+            overwrite_partitions(_tag(p.repartition(FACT_PARTITION), batch_id), self.partials_path,
+                                 [FACT_PARTITION, BATCH_COL])
+        finally:
+            p.unpersist()
         stored = (spark.read.parquet(self.partials_path)
                   .filter(F.col(FACT_PARTITION).isin(dates)))
         overwrite_fact_dates(partials_to_fact(merge_partials(stored)), self.fact_path, self.grain)
@@ -176,7 +180,7 @@ class RefreshSink(BatchSink):
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, sinks: Sequence[BatchSink],
                   strict: bool = False) -> None:
     """Decode one micro-batch once and feed every sink."""
-    decoded = decode_messages(batch).persist()
+    decoded = decode_messages(spread_for_cpu(batch)).persist()
     try:
         if strict:
             bad = decoded.filter(F.col("reject_reason").isNotNull()).limit(1).collect()
