@@ -44,15 +44,19 @@ def body_lines(value: Column | str) -> Column:
     return F.filter(trimmed, lambda x: x != "")
 
 
-def explode_lines(messages: DataFrame, keep: tuple[str, ...] = ("topic", "topic_partition", "msg_offset", "sent_at")) -> DataFrame:
-    """One row per non-blank line: ``keep`` columns, ``line_no`` (1-based), ``line``.
+def explode_lines(messages: DataFrame, keep: tuple[str, ...] = ("topic", "topic_partition", "msg_offset", "sent_at"),
+                  with_count: bool = False) -> DataFrame:
+    """One row per non-blank line: ``keep`` columns, ``line_no`` (1-based), ``line``
+    and, with ``with_count``, ``line_count`` (the record's number of lines).
 
     Null bodies and bodies with only blank lines give no row.  The explode
     runs inside the scan's task, so it adds no shuffle.
     """
-    return (messages
-            .select(*keep, F.posexplode(body_lines("value")).alias("pos", "line"))
-            .select(*keep, (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
+    lines = messages.select(*keep, body_lines("value").alias("_lines"))
+    count = [F.size("_lines").alias("line_count")] if with_count else []
+    return (lines.select(*keep, *count, F.posexplode("_lines").alias("pos", "line"))
+            .select(*keep, *[c for c in ("line_count",) if with_count],
+                    (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
 
 
 def json_values(line: Column | str) -> Column:

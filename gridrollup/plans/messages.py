@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridrollup.functions.messages import (
-    body_lines, decode_messages as decode_frame, explode_lines, time_text, with_json_object,
+    body_lines, decode_lines, decode_messages as decode_frame, explode_lines, time_text, with_json_object,
 )
+from gridrollup.operators.stages import fence
 from gridrollup.functions.timeparse import parse_event_time
 from gridrollup.operators.profiles import (
     category_values, duplicate_bodies, field_profile, lateness_profile,
@@ -49,14 +50,23 @@ def normalize_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines and records per outcome: accepted, each reject reason, no_line."""
+    """Lines and records per outcome: accepted, each reject reason, no_line.
+
+    A record counts once per outcome its lines have.  Only records with two
+    or more lines can repeat an outcome, so only those go through a distinct
+    count; single-line records are counted directly.  The distinct count's
+    shuffle therefore carries just the (rare) multi-line records.
+    """
     messages = _messages(spark, data_dir)
-    outcomes = (decode_frame(messages)
-                .select("topic", "topic_partition", "msg_offset",
-                        F.coalesce("reject_reason", F.lit("accepted")).alias("outcome"))
+    lines = fence(decode_lines(explode_lines(messages, with_count=True)))
+    multi = F.when(F.col("line_count") >= 2, F.struct("topic", "topic_partition", "msg_offset"))
+    outcomes = (lines.select(F.coalesce("reject_reason", F.lit("accepted")).alias("outcome"),
+                             "line_count", multi.alias("multi_key"))
                 .groupBy("outcome")
                 .agg(F.count(F.lit(1)).alias("lines"),
-                     F.count_distinct("topic", "topic_partition", "msg_offset").alias("messages")))
+                     F.count_if(F.col("line_count") == 1).alias("single"),
+                     F.count_distinct("multi_key").alias("multi"))
+                .select("outcome", "lines", (F.col("single") + F.col("multi")).alias("messages")))
     empty = (messages.filter(F.coalesce(F.size(body_lines("value")), F.lit(0)) <= 0)
              .agg(F.count(F.lit(1)).alias("messages"))
              .select(F.lit("no_line").alias("outcome"), F.lit(0).cast("long").alias("lines"), "messages")
