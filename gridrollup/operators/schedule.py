@@ -147,3 +147,33 @@ def sample_gap(rebuilt: DataFrame, fact: DataFrame) -> DataFrame:
     return (joined.filter(F.col("rebuilt_samples") != F.col("fact_samples"))
             .select("window_start", "region_id", "rebuilt_samples", "fact_samples",
                     (F.col("rebuilt_samples") - F.col("fact_samples")).alias("missed_samples")))
+
+
+def run_audit(readings: DataFrame, schedule: RunSchedule, lookback: dt.timedelta | int,
+              time_col: str = "recorded_at") -> DataFrame:
+    """What each run of the log did, for one grain and lookback.
+
+    Columns: run_id, started_at, mark, cutoff (NULL for a full build),
+    arrived (readings first visible to this run) and missed (of those, the
+    ones behind the run's cutoff: later runs never reopen their buckets, so
+    only a backfill brings them in).  One grouped pass over the readings;
+    the run table is built from the schedule's literals, not collected data.
+    """
+    cutoffs = schedule.cutoffs_us(lookback)
+    cut_or_floor = [_NO_CUTOFF if c is None else c for c in cutoffs]
+    v = schedule.first_visible_run()
+    bucket_us = F.unix_micros(bucket_start(time_col, schedule.grain))
+    per_run = (readings.select(v.alias("v"), (bucket_us < lookup_by_index(v, cut_or_floor, "bigint")).alias("behind"))
+               .filter(F.col("v") < schedule.runs)
+               .groupBy("v").agg(F.count(F.lit(1)).alias("arrived"), F.count_if("behind").alias("missed")))
+    k = F.col("id").cast("int")
+    runs = readings.sparkSession.range(schedule.runs).select(
+        k.alias("v"),
+        lookup_by_index(k, list(schedule.run_ids), "bigint").alias("run_id"),
+        F.timestamp_micros(lookup_by_index(k, list(schedule.starts_us), "bigint")).alias("started_at"),
+        F.timestamp_micros(lookup_by_index(k, list(schedule.marks_us), "bigint")).alias("mark"),
+        F.timestamp_micros(lookup_by_index(k, cutoffs, "bigint")).alias("cutoff"))
+    return (runs.join(F.broadcast(per_run), "v", "left")
+            .select("run_id", "started_at", "mark", "cutoff",
+                    F.coalesce("arrived", F.lit(0)).cast("long").alias("arrived"),
+                    F.coalesce("missed", F.lit(0)).cast("long").alias("missed")))

@@ -18,7 +18,7 @@ from gridrollup.operators.quality import check_not_null
 from gridrollup.operators.refresh import backfill_fact, build_fact, refresh_fact, replay_refresh_runs
 from gridrollup.operators.rollups import regional_rollup
 from gridrollup.operators.schedule import (
-    lookback_sweep, plan_schedule, replayed_fact, sample_gap, visible_readings,
+    lookback_sweep, plan_schedule, replayed_fact, run_audit, sample_gap, visible_readings,
 )
 from gridrollup.plans.inputs import open_inputs, staged_stream_readings, stream_readings
 from gridrollup.schemas import FACT_COLUMNS
@@ -179,3 +179,19 @@ def lookback_sweep_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     readings, _, schedule = _schedule_inputs(spark, data_dir, "hour")
     steps = [dt.timedelta(hours=h) for h in range(0, 49)]
     return lookback_sweep(readings, schedule, steps, "lookback_hours", 3600)
+
+
+def refresh_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per logged run and grain: the mark and cutoff it used, readings that
+    first became visible to it, and how many of those it left behind its
+    cutoff for good (with the default lookbacks)."""
+    open_inputs(spark)
+    readings = staged_stream_readings(spark, data_dir)
+    runs = scan_table(spark, data_dir, "refresh_runs")
+    parts = []
+    for grain, label in (("hour", "hourly"), ("minute", "minutely")):
+        prior = scan_table(spark, data_dir, PRIOR_TABLE[grain])
+        schedule = plan_schedule(readings, runs, prior, grain)
+        parts.append(run_audit(readings, schedule, DEFAULT_LOOKBACK[grain])
+                     .select(F.lit(label).alias("fact"), "*"))
+    return parts[0].unionByName(parts[1])
