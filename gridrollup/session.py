@@ -21,6 +21,9 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A message object naming a field twice is still one JSON object; like
+    # common JSON readers, the last value wins.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

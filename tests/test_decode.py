@@ -23,6 +23,7 @@ BODIES = [
     '[1, 2]',                                                                     # 13 not an object
     '{"recorded_at": "2024-01-31T23:58:20", "megawatts": true}',                # 14 boolean measure
     '{"recorded_at": "2024-01-31T23:58:20", "megawatts": -3, "pool_price_cad": "-0.25"}',  # 15 negatives
+    '{"recorded_at": "2024-01-31T23:58:20", "megawatts": 1, "megawatts": 2}',    # 16 repeated field: last wins
 ]
 
 
@@ -49,6 +50,7 @@ def test_decode_rules(spark):
     assert rows[(13, 1)][2] == "bad_json"
     assert rows[(14, 1)][2] == "bad_measure"
     assert rows[(15, 1)][5:7] == (-3.0, -0.25)
+    assert rows[(16, 1)][2] is None and rows[(16, 1)][5] == 2.0
     # rejected lines carry no fields
     assert rows[(7, 1)][3:8] == (None,) * 5
     # whole seconds, fraction dropped
