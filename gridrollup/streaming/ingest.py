@@ -1,10 +1,11 @@
 """Stream ingest: decode every micro-batch once and hand it to table sinks.
 
 Each micro-batch of topic records is decoded (lines, JSON, event times,
-measures), persisted, and passed to every configured sink.  Sinks write with
-dynamic partition overwrite into a partition named by the micro-batch id, so
-when Spark replays a batch after a failure the rewrite replaces exactly what
-the first attempt wrote: replaying changes nothing.  Batch ids restart with a
+measures), persisted, and passed to every configured sink.  Append-style
+sinks write with dynamic partition overwrite into a partition named by the
+micro-batch id, so when Spark replays a batch after a failure the rewrite
+replaces exactly what the first attempt wrote; merging sinks stamp what they
+merged with the batch id.  Either way, replaying changes nothing.  Batch ids restart with a
 new checkpoint folder, so a table must always be fed through the same
 checkpoint.
 
@@ -30,7 +31,7 @@ from gridrollup.operators.rollups import (
 from gridrollup.operators.refresh import refresh_fact
 from gridrollup.schemas import RAW_STREAM, STREAM_REJECTS
 from gridrollup.sources.tables import (
-    FACT_PARTITION, RAW_SORT, overwrite_fact_dates, overwrite_partitions, spread_for_cpu,
+    FACT_PARTITION, RAW_SORT, overwrite_fact_dates, overwrite_partitions, read_parquet, spread_for_cpu,
 )
 
 BATCH_COL = "ingest_batch"
@@ -90,25 +91,71 @@ class RejectSink(BatchSink):
         return spark.read.parquet(self.path).select(*STREAM_REJECTS.fieldNames())
 
 
-@dataclass
-class MinutelySummarySink(BatchSink):
-    """Per-batch (sum, count) partials of mean megawatts per minute and region.
+THROUGH_COL = "through_batch"
+
 
-    Read merges the partials, so a minute fed by several batches gets the
-    true mean, whatever the batch split.
+@dataclass
+class ConsolidatedPartials:
+    """Mergeable (sum, max, sum, count) partials per bucket and region, kept
+    consolidated: one row per key, partitioned by bucket date.
+
+    Each micro-batch merges its own partials into the stored rows of the dates
+    it touches and rewrites just those date partitions, stamping them with
+    the batch id.  Stored state therefore stays one row per key however long
+    the stream runs.  A replayed batch finds its dates already stamped with
+    its id (or a later one) and leaves them alone, so replays change nothing;
+    dates whose rewrite did not commit are merged again.  Batch ids restart
+    with a new checkpoint, so one table must always be fed through the same
+    checkpoint.
     """
     path: str
+    grain: str
+
+    def merge_batch(self, spark: SparkSession, accepted: DataFrame, batch_id: int) -> list:
+        """Merge one batch; returns the bucket dates it touched."""
+        fresh = (rollup_partials(accepted, self.grain)
+                 .withColumn(FACT_PARTITION, F.to_date("window_start"))).persist()
+        try:
+            dates = [r[0] for r in fresh.select(FACT_PARTITION).distinct().collect()]
+            if not dates:
+                return []
+            stored = read_parquet(spark, self.path)
+            todo = dates
+            if stored is not None:
+                stored = stored.filter(F.col(FACT_PARTITION).isin(dates))
+                done = {r[0] for r in stored.filter(F.col(THROUGH_COL) >= batch_id)
+                        .select(FACT_PARTITION).distinct().collect()}
+                todo = [d for d in dates if d not in done]
+            if todo:
+                parts = fresh.filter(F.col(FACT_PARTITION).isin(todo))
+                if stored is not None:
+                    parts = parts.unionByName(stored.filter(F.col(FACT_PARTITION).isin(todo)).drop(THROUGH_COL))
+                merged = merge_partials(parts, (FACT_PARTITION, "window_start", "region_id"))
+                overwrite_partitions(merged.withColumn(THROUGH_COL, F.lit(batch_id).cast("long"))
+                                     .repartition(FACT_PARTITION), self.path, [FACT_PARTITION])
+            return dates
+        finally:
+            fresh.unpersist()
+
+    def read(self, spark: SparkSession, dates: list | None = None) -> DataFrame:
+        df = spark.read.parquet(self.path)
+        return df if dates is None else df.filter(F.col(FACT_PARTITION).isin(dates))
+
+
+@dataclass
+class MinutelySummarySink(BatchSink):
+    """Mean megawatts and sample count per minute and region from consolidated
+    (sum, count) partials, so a minute fed by several batches gets the true
+    mean, whatever the batch split."""
+    path: str
 
     def write(self, spark, decoded, batch_id):
-        p = rollup_partials(accepted_rows(decoded), "minute")
-        overwrite_partitions(_tag(p.select("window_start", "region_id", "sum_megawatts", "samples"),
-                                  batch_id), self.path, [BATCH_COL])
+        ConsolidatedPartials(self.path, "minute").merge_batch(spark, accepted_rows(decoded), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        merged = (spark.read.parquet(self.path).groupBy("window_start", "region_id")
-                  .agg(F.sum("sum_megawatts").alias("s"), F.sum("samples").alias("n")))
-        return merged.select("window_start", "region_id", (F.col("s") / F.col("n")).alias("avg_megawatts"),
-                             F.col("n").cast("long").alias("total_samples"))
+        p = ConsolidatedPartials(self.path, "minute").read(spark)
+        return p.select("window_start", "region_id", (F.col("sum_megawatts") / F.col("samples")).alias("avg_megawatts"),
+                        F.col("samples").cast("long").alias("total_samples"))
 
 
 @dataclass
@@ -133,30 +180,21 @@ class ReferenceMinutelySink(BatchSink):
 class LiveFactSink(BatchSink):
     """Keeps a regional fact current from the stream, with no lateness limit.
 
-    Each batch stores (sum, max, sum, count) partials partitioned by bucket
-    date and batch; then the dates the batch touched are recomputed from all
-    stored partials of those dates (partition-pruned) and replace the fact's
-    date partitions.  The fact therefore equals a full build over every
-    reading seen so far, independent of batch split and arrival order.
+    The batch is merged into consolidated partials; then the fact's date
+    partitions the batch touched are rewritten from them.  The fact equals a
+    full build over every reading seen so far, independent of batch split and
+    arrival order.  The fact rewrite is repeated on replay, so a failure
+    between the two writes heals.
     """
     grain: str
     partials_path: str
     fact_path: str
 
     def write(self, spark, decoded, batch_id):
-        p = (rollup_partials(accepted_rows(decoded), self.grain)
-             .withColumn(FACT_PARTITION, F.to_date("window_start"))).persist()
-        try:
-            dates = [r[0] for r in p.select(FACT_PARTITION).distinct().collect()]
-            if not dates:
-                return
-            overwrite_partitions(_tag(p.repartition(FACT_PARTITION), batch_id), self.partials_path,
-                                 [FACT_PARTITION, BATCH_COL])
-        finally:
-            p.unpersist()
-        stored = (spark.read.parquet(self.partials_path)
-                  .filter(F.col(FACT_PARTITION).isin(dates)))
-        overwrite_fact_dates(partials_to_fact(merge_partials(stored)), self.fact_path, self.grain)
+        partials = ConsolidatedPartials(self.partials_path, self.grain)
+        dates = partials.merge_batch(spark, accepted_rows(decoded), batch_id)
+        if dates:
+            overwrite_fact_dates(partials_to_fact(partials.read(spark, dates)), self.fact_path, self.grain)
 
 
 @dataclass
