@@ -37,11 +37,26 @@ BAD_MEASURE = "bad_measure"
 REJECT_REASONS = (BAD_JSON, BAD_TIME, BAD_MEASURE)
 
 
+# White space around a line feed, together with any blank lines after it.
+_LINE_BREAK = r"[ \t\r\f\x0B]*\n[ \t\r\f\n\x0B]*"
+
+
+def _tidy_body(c: Column) -> Column:
+    """The body with every line trimmed and blank lines removed.
+
+    Two regular-expression rewrites (collapse white space and blank lines
+    around every line feed, then trim the ends): code-generated, no
+    per-element lambda.
+    """
+    return F.regexp_replace(F.regexp_replace(c, _LINE_BREAK, "\n"), r"^\s+|\s+$", "")
+
+
 def body_lines(value: Column | str) -> Column:
-    """Array of the body's lines, each trimmed, blank ones dropped."""
+    """Array of the body's lines, each trimmed, blank ones dropped; NULL when
+    the body is NULL or blank."""
     c = F.col(value) if isinstance(value, str) else value
-    trimmed = F.transform(F.split(c, "\n"), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
-    return F.filter(trimmed, lambda x: x != "")
+    tidy = _tidy_body(c)
+    return F.when(tidy != "", F.split(tidy, "\n"))
 
 
 def explode_lines(messages: DataFrame, keep: tuple[str, ...] = ("topic", "topic_partition", "msg_offset", "sent_at"),
@@ -50,11 +65,15 @@ def explode_lines(messages: DataFrame, keep: tuple[str, ...] = ("topic", "topic_
     and, with ``with_count``, ``line_count`` (the record's number of lines).
 
     Null bodies and bodies with only blank lines give no row.  The explode
-    runs inside the scan's task, so it adds no shuffle.
+    runs inside the scan's task, so it adds no shuffle.  The outer form of
+    the generator is used on purpose: for the inner form the optimizer adds
+    a ``size(...) > 0`` filter that repeats the body rewrite; here the one
+    empty element a blank body yields is dropped after the generator.
     """
-    lines = messages.select(*keep, body_lines("value").alias("_lines"))
-    count = [F.size("_lines").alias("line_count")] if with_count else []
-    return (lines.select(*keep, *count, F.posexplode("_lines").alias("pos", "line"))
+    tidy = _tidy_body(F.col("value"))
+    count = [F.size(F.split(tidy, "\n")).alias("line_count")] if with_count else []
+    exploded = messages.select(*keep, *count, F.posexplode_outer(F.split(tidy, "\n")).alias("pos", "line"))
+    return (exploded.filter(F.col("line").isNotNull() & (F.col("line") != ""))
             .select(*keep, *[c for c in ("line_count",) if with_count],
                     (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
 
