@@ -39,9 +39,3 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
     finally:
         stream.close()
     return json.loads(text)
-
-
-def delete_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a scratch file or folder this run created itself."""
-    fs, hpath = _fs_path(spark, path)
-    fs.delete(hpath, True)

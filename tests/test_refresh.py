@@ -10,8 +10,8 @@ from gridrollup.operators.rollups import regional_rollup
 from gridrollup.operators.schedule import lookback_sweep, plan_schedule, replayed_fact
 from gridrollup.sources.tables import read_fact
 
-# Seven readings in two batches crossing a month boundary; batch 1 holds one
-# on-time reading, one exactly on the minutely cutoff and one behind it.
+# Seven made-up readings in two batches crossing a month boundary; batch 1
+# holds one on-time reading, one exactly on the minutely cutoff and one behind it.
 WORKED = [
     (0, "2024-01-31 23:50:10", "NORTH", 100.0, 20.0),
     (0, "2024-01-31 23:58:20", "NORTH", 200.0, 40.0),
