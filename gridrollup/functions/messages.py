@@ -121,24 +121,52 @@ def time_text(obj: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
+def with_json_fields(lines: DataFrame, fields: tuple[str, ...], line_col: str = "line") -> DataFrame:
+    """Add ``_is_object`` and one variant column ``_f_<name>`` per field.
+
+    The line is parsed once (wrapped in brackets, so trailing content fails
+    the parse); fields are then read by path, without materializing the
+    other, possibly large, fields of the object.  A trimmed line that parses
+    to a single value and starts with a brace is exactly one JSON object.
+    Missing fields give NULL, JSON null gives a variant null.
+    """
+    keep = [c for c in lines.columns]
+    line = F.col(line_col)
+    parsed = lines.select(*keep, F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))).alias("_w"))
+    is_object = (F.col("_w").isNotNull() & line.startswith("{")
+                 & F.try_variant_get("_w", "$[1]", "variant").isNull())
+    flagged = parsed.select(*keep, "_w", is_object.alias("_is_object"))
+    return flagged.select(*keep, "_is_object", *[
+        F.when(F.col("_is_object"), F.try_variant_get("_w", f"$[0].{name}", "variant")).alias(f"_f_{name}")
+        for name in fields])
+
+
+def _variant_text(v: Column) -> Column:
+    return F.when(v.isNull() | F.is_variant_null(v), F.lit("")).otherwise(F.try_variant_get(v, "$", "string"))
+
+
+def _variant_string(v: Column) -> Column:
+    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+
+
 def decode_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add typed reading columns and ``reject_reason`` to a frame of lines.
 
     Keeps every input column.  The work is staged so each costly step runs
-    once per line: parse the line, then pull the fields out of the parsed
-    object, then type them.  (Spark does not share sub-expressions that sit
-    inside CASE branches, so a single nested expression would re-parse.)
+    once per line: parse the line, then pull the declared fields out of the
+    parsed value by path, then type them.  (Spark does not share
+    sub-expressions that sit inside CASE branches, so a single nested
+    expression would re-parse.)
     """
     keep = list(lines.columns)
-    obj = F.col("_obj")
-    staged = (with_json_object(lines, line_col)
-              .select(*keep, "_obj",
-                      strip_text(time_text(obj)).alias("_tt"),
-                      field_text(obj, "region_id").alias("_region_id"),
-                      field_text(obj, "asset_type").alias("_asset_type"),
-                      F.element_at(obj, F.lit("megawatts")).alias("_mw"),
-                      F.element_at(obj, F.lit("pool_price_cad")).alias("_price"))
-              .select(*keep, "_obj", "_region_id", "_asset_type",
+    fields = ("recorded_at", "region_id", "asset_type", "megawatts", "pool_price_cad")
+    staged = (with_json_fields(lines, fields, line_col)
+              .select(*keep, "_is_object",
+                      strip_text(_variant_string(F.col("_f_recorded_at"))).alias("_tt"),
+                      _variant_text(F.col("_f_region_id")).alias("_region_id"),
+                      _variant_text(F.col("_f_asset_type")).alias("_asset_type"),
+                      F.col("_f_megawatts").alias("_mw"), F.col("_f_pool_price_cad").alias("_price"))
+              .select(*keep, "_is_object", "_region_id", "_asset_type",
                       parse_stripped_time(F.col("_tt")).alias("_recorded_at"),
                       *[c for m in ("_mw", "_price") for c in (
                           _absent(F.col(m)).alias(f"{m}_absent"),
@@ -158,7 +186,7 @@ def decode_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     mw, mw_ok = measure("_mw")
     price, price_ok = measure("_price")
-    reason = (F.when(obj.isNull(), F.lit(BAD_JSON))
+    reason = (F.when(~F.col("_is_object"), F.lit(BAD_JSON))
               .when(F.col("_recorded_at").isNull(), F.lit(BAD_TIME))
               .when(~(mw_ok & price_ok), F.lit(BAD_MEASURE)))
     typed = staged.select(*keep, "_region_id", "_asset_type", "_recorded_at",
