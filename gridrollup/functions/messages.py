@@ -78,49 +78,10 @@ def explode_lines(messages: DataFrame, keep: tuple[str, ...] = ("topic", "topic_
                     (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
 
 
-def json_values(line: Column | str) -> Column:
-    """The line parsed as an ``array<variant>`` of its top-level values.
-
-    Wrapping the line in brackets makes the parser reject trailing content
-    that it would otherwise ignore: a line holding one JSON object gives an
-    array of size 1.  NULL when the line is not valid JSON.
-    """
-    c = F.col(line) if isinstance(line, str) else line
-    return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))), "$", "array<variant>")
-
-
-def object_of(values: Column) -> Column:
-    """``map<string, variant>`` when ``values`` holds exactly one JSON object.
-
-    Pass a column reference: it is used twice.
-    """
-    return F.when(F.size(values) == 1, F.try_variant_get(values[0], "$", "map<string,variant>"))
-
-
-def with_json_object(lines: DataFrame, line_col: str = "line", out: str = "_obj") -> DataFrame:
-    """Add ``out``: the line as a map of its top-level fields, or NULL when the
-    line is not exactly one JSON object.  The line is parsed once."""
-    keep = [c for c in lines.columns if c != out]
-    return (lines.select(*keep, json_values(line_col).alias("_values"))
-            .select(*keep, object_of(F.col("_values")).alias(out)))
-
-
 def _absent(v: Column) -> Column:
     return v.isNull() | F.is_variant_null(v)
 
 
-def field_text(obj: Column, name: str) -> Column:
-    """Text of a field; missing or JSON null gives ''."""
-    v = F.element_at(obj, F.lit(name))
-    return F.when(_absent(v), F.lit("")).otherwise(F.try_variant_get(v, "$", "string"))
-
-
-def time_text(obj: Column) -> Column:
-    """``recorded_at`` when it is a JSON string, else NULL."""
-    v = F.element_at(obj, F.lit("recorded_at"))
-    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
-
-
 def with_json_fields(lines: DataFrame, fields: tuple[str, ...], line_col: str = "line") -> DataFrame:
     """Add ``_is_object`` and one variant column ``_f_<name>`` per field.
 

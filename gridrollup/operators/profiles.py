@@ -62,9 +62,12 @@ def category_values(sources: dict[str, DataFrame]) -> DataFrame:
     return out.withColumn("canonical", _canonical(F.col("column_name"), F.col("value")))
 
 
-def field_profile(objects: DataFrame, obj_col: str = "_obj") -> DataFrame:
-    """Top-level JSON field names: field_name, lines having it, declared."""
-    return (objects.select(F.explode(F.map_keys(obj_col)).alias("field_name"))
+def field_profile(objects: DataFrame, keys_col: str) -> DataFrame:
+    """Top-level JSON field names: field_name, lines having it, declared.
+
+    ``keys_col`` holds each line's distinct field names.
+    """
+    return (objects.select(F.explode(keys_col).alias("field_name"))
             .groupBy("field_name").agg(F.count(F.lit(1)).alias("lines"))
             .withColumn("declared", F.col("field_name").isin(*MESSAGE_FIELDS)))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridrollup.functions.messages import (
-    body_lines, decode_lines, decode_messages as decode_frame, explode_lines, time_text, with_json_object,
+    body_lines, decode_lines, decode_messages as decode_frame, explode_lines, with_json_fields,
 )
 from gridrollup.operators.stages import fence
 from gridrollup.functions.timeparse import parse_event_time
@@ -14,7 +14,6 @@ from gridrollup.operators.profiles import (
     category_values, duplicate_bodies, field_profile, lateness_profile,
     lateness_quantiles as quantiles_by_region,
 )
-from gridrollup.functions.messages import field_text
 from gridrollup.plans.inputs import open_inputs
 from gridrollup.sources.tables import scan_table, spread_for_cpu
 
@@ -27,10 +26,11 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_for_cpu(scan_table(spark, data_dir, "grid_messages"))
 
 
-def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines that are exactly one JSON object, with the parsed object as ``_obj``."""
+def _objects(spark: SparkSession, data_dir: str, fields: tuple[str, ...] = ()) -> DataFrame:
+    """Lines that are exactly one JSON object, with the named fields as
+    variant columns ``_f_<name>``."""
     lines = explode_lines(_messages(spark, data_dir))
-    return with_json_object(lines).filter(F.col("_obj").isNotNull())
+    return with_json_fields(lines, fields).filter(F.col("_is_object"))
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,9 @@ def normalize_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     Texts are de-duplicated (partial aggregation first) before parsing, so
     each spelling is parsed once.
     """
-    texts = (_objects(spark, data_dir).select(time_text(F.col("_obj")).alias("time_text"))
+    objs = _objects(spark, data_dir, ("recorded_at",))
+    texts = (objs.select(F.when(F.schema_of_variant("_f_recorded_at") == "STRING",
+                                F.try_variant_get("_f_recorded_at", "$", "string")).alias("time_text"))
              .filter(F.col("time_text").isNotNull()).distinct())
     return texts.select("time_text", parse_event_time("time_text").alias("event_time"))
 
@@ -91,7 +93,8 @@ def lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level JSON fields producers send, how often, and whether declared."""
-    return field_profile(_objects(spark, data_dir))
+    objs = _objects(spark, data_dir).select(F.array_distinct(F.json_object_keys("line")).alias("_keys"))
+    return field_profile(objs, "_keys")
 
 
 def duplicate_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +105,8 @@ def duplicate_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings of region and asset type in both feeds, flagged canonical or not."""
     readings = scan_table(spark, data_dir, "grid_readings").select("region_id", "asset_type")
-    objs = _objects(spark, data_dir)
-    lines = objs.select(field_text(F.col("_obj"), "region_id").alias("region_id"),
-                        field_text(F.col("_obj"), "asset_type").alias("asset_type"))
+    objs = _objects(spark, data_dir, ("region_id", "asset_type"))
+    text = {c: F.when(F.col(f"_f_{c}").isNull() | F.is_variant_null(f"_f_{c}"), F.lit(""))
+            .otherwise(F.try_variant_get(f"_f_{c}", "$", "string")) for c in ("region_id", "asset_type")}
+    lines = objs.select(text["region_id"].alias("region_id"), text["asset_type"].alias("asset_type"))
     return category_values({"grid_readings": readings, "grid_messages": lines})
