@@ -61,22 +61,24 @@ def _is_local(spark: SparkSession) -> bool:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent and the session runs in local mode (tests,
-    laptops) a private folder is created and registered.  On a cluster an
-    absent setting is an error: a machine-local folder is invisible to the
-    other executors.
+    When the setting is absent, a folder already registered with
+    ``setCheckpointDir`` is used.  Failing both, a local session (tests,
+    laptops) gets a private folder; on a cluster an absent setting is an
+    error, because a machine-local folder is invisible to the executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
     if root:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(root)
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
+    registered = sc.getCheckpointDir()
+    if registered:
+        return registered.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="gridrollup-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="gridrollup-checkpoints-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:

@@ -4,21 +4,21 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from gridrollup.session import configure
+from gridrollup.session import checkpoint_root, configure
 
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="gridrollup-tests-")
     session = (SparkSession.builder.master("local[4]")
                .appName("gridrollup-tests")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", "4")
-               .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     configure(session)
+    # Uses the session's spark.checkpoint.dir; a private folder only when unset.
+    checkpoint_root(session)
     yield session
 
 
