@@ -195,3 +195,28 @@ def refresh_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         parts.append(run_audit(readings, schedule, DEFAULT_LOOKBACK[grain])
                      .select(F.lit(label).alias("fact"), "*"))
     return parts[0].unionByName(parts[1])
+
+
+def fact_freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fact and region: the newest bucket the refreshed fact holds, the
+    newest bucket among readings stored before the last logged run, and the
+    lag between them in buckets (positive: the fact is behind).  Regions
+    present on one side only get NULL on the other."""
+    open_inputs(spark)
+    readings = staged_stream_readings(spark, data_dir)
+    runs = scan_table(spark, data_dir, "refresh_runs")
+    parts = []
+    for grain, label in (("hour", "hourly"), ("minute", "minutely")):
+        prior = scan_table(spark, data_dir, PRIOR_TABLE[grain])
+        schedule = plan_schedule(readings, runs, prior, grain)
+        fact = replayed_fact(readings, prior, schedule, DEFAULT_LOOKBACK[grain])
+        newest_fact = fact.groupBy("region_id").agg(F.max("window_start").alias("newest_fact_bucket"))
+        newest_data = (visible_readings(readings, schedule)
+                       .groupBy("region_id")
+                       .agg(F.max(F.date_trunc(grain, "recorded_at")).alias("newest_reading_bucket")))
+        step = 3600 if grain == "hour" else 60
+        lag = ((F.unix_seconds("newest_reading_bucket") - F.unix_seconds("newest_fact_bucket")) / step)
+        parts.append(newest_fact.join(newest_data, "region_id", "full_outer")
+                     .select(F.lit(label).alias("fact"), "region_id", "newest_fact_bucket",
+                             "newest_reading_bucket", lag.cast("long").alias("lag_buckets")))
+    return parts[0].unionByName(parts[1])
