@@ -165,17 +165,19 @@ def decode_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, with_line: bool = False) -> DataFrame:
     """Every non-blank line of every record as a typed candidate reading.
 
     Columns: topic, topic_partition, msg_offset, line_no, sent_at,
     recorded_at, region_id, asset_type, megawatts, pool_price_cad,
-    reject_reason.  Works on batch and streaming frames alike.
+    reject_reason, and with ``with_line`` the trimmed line text (for a
+    quarantine).  Works on batch and streaming frames alike.  The output is
+    fenced (see :func:`gridrollup.operators.stages.fence`), which also stops
+    column pruning, so the line text is carried only when asked for.
     """
-    decoded = fence(decode_lines(explode_lines(messages)))
-    return decoded.select("topic", "topic_partition", "msg_offset", "line_no", "sent_at",
-                          "recorded_at", "region_id", "asset_type", "megawatts",
-                          "pool_price_cad", "reject_reason", "line")
+    cols = ["topic", "topic_partition", "msg_offset", "line_no", "sent_at", "recorded_at", "region_id",
+            "asset_type", "megawatts", "pool_price_cad", "reject_reason"] + (["line"] if with_line else [])
+    return fence(decode_lines(explode_lines(messages)).select(*cols))
 
 
 def format_event_time(ts: Column | str) -> Column:

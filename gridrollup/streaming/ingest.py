@@ -218,7 +218,7 @@ class RefreshSink(BatchSink):
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, sinks: Sequence[BatchSink],
                   strict: bool = False) -> None:
     """Decode one micro-batch once and feed every sink."""
-    decoded = decode_messages(spread_for_cpu(batch)).persist()
+    decoded = decode_messages(spread_for_cpu(batch), with_line=True).persist()
     try:
         if strict:
             bad = decoded.filter(F.col("reject_reason").isNotNull()).limit(1).collect()
