@@ -7,7 +7,6 @@ Streaming query through several micro-batches and a checkpoint.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

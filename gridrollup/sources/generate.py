@@ -24,7 +24,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridrollup.functions.buckets import MICROS, micros_literal
+from gridrollup.functions.buckets import MICROS
 from gridrollup.schemas import ASSET_TYPES, REGIONS
 
 _UNIT = float(2 ** 53)

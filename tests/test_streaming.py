@@ -2,7 +2,6 @@ import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from gridrollup.functions.messages import decode_messages
 from gridrollup.operators.rollups import regional_rollup
