@@ -103,15 +103,23 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame | None:
     return None if df is None else df.select(*FACT_COLUMNS)
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
+# Unique key of a topic record: hashing on it spreads records evenly.
+RECORD_KEY = ("topic", "topic_partition", "msg_offset")
+
+
+def spread_for_cpu(df: DataFrame, keys: tuple[str, ...] = RECORD_KEY) -> DataFrame:
     """Spread a scan over all cores before CPU-heavy per-row work.
 
     A few large files can yield fewer splits than cores (a Parquet row group
-    is the smallest split).  Then one round-robin shuffle of the raw records
-    is cheaper than decoding on a fraction of the cores.  Inputs that already
-    have enough splits, as on a cluster, are returned unchanged.
+    is the smallest split).  Then one shuffle of the raw records is cheaper
+    than decoding on a fraction of the cores.  Hashing on a unique key keeps
+    the shuffle deterministic for task retries without the per-partition sort
+    a round-robin repartition needs.  Inputs that already have enough splits,
+    as on a cluster, are returned unchanged.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    if keys and all(k in df.columns for k in keys):
+        return df.repartition(parallelism, *keys)
+    return df.repartition(parallelism)
