@@ -28,7 +28,7 @@ from gridrollup.sources.tables import (
     FACT_PARTITION, FACT_STORED, overwrite_fact_dates, read_fact, write_fact,
 )
 from gridrollup.schemas import FACT, FACT_KEYS
-from gridrollup.sources.control import read_json, write_json_once
+from gridrollup.sources.control import partition_values, read_json, write_json_once
 
 @dataclass(frozen=True)
 class RefreshOutcome:
@@ -45,6 +45,21 @@ def lookback_micros(lookback: dt.timedelta | int) -> int:
     return int(lookback) * MICROS
 
 
+def stored_mark_micros(spark: SparkSession, fact_path: str) -> int | None:
+    """Newest bucket start in a stored fact (epoch micros); None when the fact
+    is missing or empty.
+
+    The newest bucket lies in the newest date partition, so one folder
+    listing picks that partition and only it is aggregated.
+    """
+    dates = partition_values(spark, fact_path, FACT_PARTITION)
+    if not dates:
+        return None
+    newest = max(dt.date.fromisoformat(d) for d in dates)
+    stored = spark.read.schema(FACT_STORED).parquet(fact_path)
+    return high_water_mark_micros(stored.filter(F.col(FACT_PARTITION) == F.lit(newest)))
+
+
 def cutoff_for(mark_us: int | None, lookback: dt.timedelta | int, grain: str) -> int | None:
     """Mark minus lookback, floored to the grain; None means a full build."""
     if mark_us is None:
@@ -124,7 +139,7 @@ def refresh_fact(spark: SparkSession, readings: DataFrame, fact_path: str, grain
     token = run_token or uuid.uuid4().hex
     outcome = _saved_state(spark, state_path, token) if state_path else None
     if outcome is None:
-        mark = high_water_mark_micros(read_fact(spark, fact_path))
+        mark = stored_mark_micros(spark, fact_path)
         cutoff = cutoff_for(mark, lookback, grain)
         outcome = RefreshOutcome(token, mark, cutoff, cutoff is None)
         if state_path:

@@ -39,3 +39,21 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
     finally:
         stream.close()
     return json.loads(text)
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of a table's top-level partition column, from one folder listing.
+
+    Empty when the table does not exist.  Hidden and staging entries are
+    skipped.
+    """
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    prefix = f"{column}="
+    values = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            values.append(name[len(prefix):])
+    return values
