@@ -75,7 +75,7 @@ measured AS (
             OR (pr_type = 'VARCHAR' AND regexp_full_match(pr_text, '-?[0-9]+(\.[0-9]+)?')) AS pr_ok
     FROM timed
 ),
-judged AS (
+classified AS (
     SELECT *,
         CASE WHEN NOT obj_ok THEN 'bad_json'
              WHEN ts_parsed IS NULL THEN 'bad_time'
@@ -90,7 +90,7 @@ decoded AS (
            CASE WHEN reject_reason IS NULL THEN mw_val END AS megawatts,
            CASE WHEN reject_reason IS NULL THEN pr_val END AS pool_price_cad,
            reject_reason, line, obj_ok, tt_raw, ts_parsed, f_region, f_asset, j
-    FROM judged
+    FROM classified
 ),
 stream_raw AS (
     SELECT recorded_at, region_id, asset_type, megawatts, pool_price_cad,
