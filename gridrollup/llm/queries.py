@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridrollup.llm import decontamination, line_dedup, packing, warc
+from gridrollup.llm import decontamination, line_dedup, packing, quality, warc
 from gridrollup.llm.common import corpus_table
 from gridrollup.session import work_dir
 
@@ -26,6 +26,11 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(corpus_table(spark, data_dir, "documents"), default_tokenizer(), capacity=2048)
 
 
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: text statistics and whether it is good enough to train on."""
+    return quality.score_documents(corpus_table(spark, data_dir, "documents"), ["doc_id"])
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its lines, those dropped because ten documents share them, and the rest's digest."""
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
