@@ -50,11 +50,12 @@ def _ancestors(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         steps.append(reached.where("up IS NOT NULL").select("conv_id", "message_id", "up"))
         above = reached.select(F.col("conv_id").alias("c"), F.col("message_id").alias("m"), F.col("up").alias("up2"),
                                F.col("depth").alias("d"), F.col("total").alias("t"))
-        joined = reached.join(above, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("up") == F.col("m")), "left")
+        open_, rooted = reached.where("up IS NOT NULL"), reached.where("up IS NULL")
+        joined = open_.join(above, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("up") == F.col("m")), "left")
         reached = staged(joined.select(
             "conv_id", "message_id", F.coalesce("up2", null).alias("up"),
             (F.col("depth") + F.coalesce("d", F.lit(0))).alias("depth"),
-            (F.col("total") + F.coalesce("t", F.lit(0.0))).alias("total")), "replies")
+            (F.col("total") + F.coalesce("t", F.lit(0.0))).alias("total")).union(rooted), "replies")
     return reached.where("up IS NULL"), steps
 
 
