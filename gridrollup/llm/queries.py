@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridrollup.llm import decontamination, line_dedup, packing, quality, warc
+from gridrollup.llm import decontamination, html_text, line_dedup, packing, personal_data, quality, warc
 from gridrollup.llm.common import corpus_table
 from gridrollup.session import work_dir
 
@@ -39,6 +39,27 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.clean(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: personal data by kind, with the places of all of it."""
+    kinds = F.array(*(F.lit(k) for k in personal_data.KINDS))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", F.get(kinds, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    found = personal_data.find_personal_data(corpus_table(spark, data_dir, "documents"))
+    counts = [F.size(F.filter("known", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
+              for i, kind in enumerate(personal_data.KINDS[:4])]
+    return found.select("doc_id", *counts, F.sha2(listed("known"), 256).alias("base_sha256"),
+                        listed("spans").alias("spans"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its main text."""
+    return html_text.extract_text(corpus_table(spark, data_dir, "pages")).withColumn(
+        "n_chars", F.length("text").cast("long"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: its record in freshly written WARC archives, read back."""
     path = work_dir(spark, "archives")
