@@ -12,7 +12,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridrollup.llm import decontamination, html_text, line_dedup, packing, personal_data, quality, warc
+from gridrollup.llm import (
+    decontamination,
+    html_text,
+    jaccard_join,
+    line_dedup,
+    packing,
+    personal_data,
+    quality,
+    warc,
+)
 from gridrollup.llm.common import corpus_table
 from gridrollup.session import work_dir
 
@@ -72,3 +81,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found inside documents with at most a fifth of their words edited."""
     return decontamination.find_leaks(corpus_table(spark, data_dir, "documents"),
                                       corpus_table(spark, data_dir, "benchmark"))
+
+
+def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents grouped by links: 85% of their distinct 4-word shingles in common."""
+    return jaccard_join.link_documents(corpus_table(spark, data_dir, "documents"), size=4, percent=85)
