@@ -11,11 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridrollup.llm import decontamination, line_dedup, packing
+from gridrollup.llm import decontamination, jaccard_join, line_dedup, packing, quality
 from gridrollup.llm.common import corpus_table, staged
 from gridrollup.llm.queries import default_tokenizer
 
 
+def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Remove documents that the quality rules reject."""
+    return quality.good_documents(docs)
+
+
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove lines that ten or more documents share; n_chars follows the text."""
     index = line_dedup.LineIndex(spark, min_documents=10)
@@ -23,6 +28,11 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return index.clean(docs).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
+def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group whose 5-word shingles agree to 80%."""
+    return jaccard_join.one_of_each_group(docs, size=5, percent=80)
+
+
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove documents that contain a benchmark item."""
     return decontamination.without_leaks(docs, corpus_table(spark, data_dir, "benchmark"))
@@ -34,7 +44,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 STAGES = [
+    ("quality rules", keep_good_documents),
     ("line dedup", drop_shared_lines),
+    ("near copies", keep_one_of_near_copies),
     ("benchmark decontamination", drop_benchmark_leaks),
     ("best-fit packing", pack_sequences),
 ]
