@@ -69,11 +69,12 @@ def _regions(sets: DataFrame, percent: int) -> DataFrame:
     others a document needs the rarest: as many as it can hold without having
     enough in common with any linked set.
     """
-    entries = sets.select("doc_id", "n", F.size("firsts").alias("held"), F.explode("firsts").alias("shingle"))
+    entries = sets.select("doc_id", F.explode("firsts").alias("shingle"))
     common = entries.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
     needed = _spare(F.ceil(F.col("n") * percent / 100), percent) + 1
-    rarest = (entries.join(common, "shingle").groupBy("doc_id", "n", "held")
+    rarest = (entries.join(common, "shingle").groupBy("doc_id")
               .agg(F.array_sort(F.collect_list(F.struct("df", "shingle"))).alias("common"))
+              .join(sets.select("doc_id", "n"), "doc_id")
               .where(F.size("common") >= needed)
               .select("doc_id", F.explode(F.slice("common", 1, F.size("common") - needed.cast("int") + 1)).alias("s"))
               .select("doc_id", F.col("s.shingle").alias("shingle")))
