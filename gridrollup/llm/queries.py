@@ -16,6 +16,7 @@ from gridrollup.llm import (
     decontamination,
     html_text,
     jaccard_join,
+    licenses,
     line_dedup,
     packing,
     personal_data,
@@ -86,3 +87,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped by links: 85% of their distinct 4-word shingles in common."""
     return jaccard_join.link_documents(corpus_table(spark, data_dir, "documents"), size=4, percent=85)
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in documents, with the family a trained classifier gives them."""
+    docs = corpus_table(spark, data_dir, "documents")
+    return licenses.LicenceClassifier(docs).scan(docs)
