@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridrollup.llm.common import salted_lookup, staged
@@ -30,9 +30,10 @@ BLOCK_SHINGLES = 3_000_000
 PIVOTS = 12
 
 
-def _spare(n: Column, percent: int) -> Column:
-    """Shingles that a set of ``n`` may hold outside a linked set: n - ceil(percent% of n)."""
-    return F.floor(n * (100 - percent) / 100)
+def _in_common(spare: int) -> int:
+    """How many of the first shingles must be in common, for a set with ``spare``
+    spare ones: of n shingles, n - ceil(percent% of n) may be missing in a linked set."""
+    return 2 * spare // 3 + 1
 
 
 def _signed(hashes: np.ndarray) -> np.ndarray:
@@ -42,8 +43,8 @@ def _signed(hashes: np.ndarray) -> np.ndarray:
 def _described(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """doc_id, set size, digest of the set, and its first shingles in hash order.
 
-    With s spare shingles, the first 2s + 1 of each of two linked sets have at
-    least as many in common as the smaller set has spare ones, and one more.
+    At most the spare shingles of a set come before its k-th one in common with
+    a linked set, so the first spare + k of both sets have k in common.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,7 +54,8 @@ def _described(docs: DataFrame, size: int, percent: int) -> DataFrame:
             for found in shingler([t.as_py() for t in batch.column(1)]):
                 sizes.append(len(found))
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
-                firsts.append(_signed(found[:2 * (len(found) * (100 - percent) // 100) + 1]))
+                spare = len(found) * (100 - percent) // 100
+                firsts.append(_signed(found[:spare + _in_common(spare)]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                  pa.array(firsts, pa.list_(pa.int64()))], names=["doc_id", "n", "digest", "firsts"])
@@ -71,7 +73,8 @@ def _regions(sets: DataFrame, percent: int) -> DataFrame:
     """
     entries = sets.select("doc_id", F.explode("firsts").alias("shingle"))
     common = entries.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
-    needed = _spare(F.ceil(F.col("n") * percent / 100), percent) + 1
+    smallest = F.ceil(F.col("n") * percent / 100)  # the size of the smallest set that can be linked
+    needed = F.floor(2 * F.floor(smallest * (100 - percent) / 100) / 3) + 1
     rarest = (entries.join(common, "shingle").groupBy("doc_id")
               .agg(F.array_sort(F.collect_list(F.struct("df", "shingle"))).alias("common"))
               .join(sets.select("doc_id", "n"), "doc_id")

@@ -169,4 +169,7 @@ def score_documents(docs: DataFrame, keep: list[str]) -> DataFrame:
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is judged good, with the same columns."""
-    return score_documents(docs, docs.columns).where("kept").select(*(docs.columns))
+    digest = F.md5(F.coalesce("text", F.lit("")))
+    judged = score_documents(docs.select("doc_id", "text", digest.alias("digest")), ["doc_id", "digest"])
+    poor = judged.where("NOT kept").select(F.col("doc_id").alias("poor_id"), F.col("digest").alias("poor_digest")).distinct()
+    return docs.join(poor, F.col("doc_id").eqNullSafe(F.col("poor_id")) & (digest == F.col("poor_digest")), "left_anti")
