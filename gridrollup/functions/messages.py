@@ -28,7 +28,7 @@ from gridrollup.functions.timeparse import parse_stripped_time, strip_text
 from gridrollup.operators.stages import fence
 
 RECORD_KEYS = ("topic", "topic_partition", "msg_offset")
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 BAD_JSON = "bad_json"
@@ -60,11 +60,12 @@ def body_lines(value: Column | str) -> Column:
 
 
 def explode_lines(messages: DataFrame, keep: tuple[str, ...] = ("topic", "topic_partition", "msg_offset", "sent_at"),
-                  with_count: bool = False) -> DataFrame:
+                  with_count: bool = False, with_blank: bool = False) -> DataFrame:
     """One row per non-blank line: ``keep`` columns, ``line_no`` (1-based), ``line``
     and, with ``with_count``, ``line_count`` (the record's number of lines).
 
-    Null bodies and bodies with only blank lines give no row.  The explode
+    Null bodies and bodies with only blank lines give no row, or with
+    ``with_blank`` one row with a null line.  The explode
     runs inside the scan's task, so it adds no shuffle.  The outer form of
     the generator is used on purpose: for the inner form the optimizer adds
     a ``size(...) > 0`` filter that repeats the body rewrite; here the one
@@ -73,7 +74,11 @@ def explode_lines(messages: DataFrame, keep: tuple[str, ...] = ("topic", "topic_
     tidy = _tidy_body(F.col("value"))
     count = [F.size(F.split(tidy, "\n")).alias("line_count")] if with_count else []
     exploded = messages.select(*keep, *count, F.posexplode_outer(F.split(tidy, "\n")).alias("pos", "line"))
-    return (exploded.filter(F.col("line").isNotNull() & (F.col("line") != ""))
+    if with_blank:
+        exploded = exploded.withColumn("line", F.nullif("line", F.lit("")))
+    else:
+        exploded = exploded.filter(F.col("line").isNotNull() & (F.col("line") != ""))
+    return (exploded
             .select(*keep, *[c for c in ("line_count",) if with_count],
                     (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
 
@@ -85,17 +90,20 @@ def _absent(v: Column) -> Column:
 def with_json_fields(lines: DataFrame, fields: tuple[str, ...], line_col: str = "line") -> DataFrame:
     """Add ``_is_object`` and one variant column ``_f_<name>`` per field.
 
-    The line is parsed once (wrapped in brackets, so trailing content fails
-    the parse); fields are then read by path, without materializing the
-    other, possibly large, fields of the object.  A trimmed line that parses
-    to a single value and starts with a brace is exactly one JSON object.
+    The line is parsed once, as the first element of an array that ends with
+    the line's hash; fields are then read by path, without materializing the
+    other, possibly large, fields of the object.  A trimmed line that starts
+    with a brace and is followed by its hash is exactly one JSON object: the
+    parser stops at the first closed array, so trailing content, brackets
+    included, displaces or hides the hash.
     Missing fields give NULL, JSON null gives a variant null.
     """
     keep = [c for c in lines.columns]
     line = F.col(line_col)
-    parsed = lines.select(*keep, F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))).alias("_w"))
+    parsed = lines.select(*keep, F.try_parse_json(
+        F.concat(F.lit("["), line, F.lit(","), F.xxhash64(line).cast("string"), F.lit("]"))).alias("_w"))
     is_object = (F.col("_w").isNotNull() & line.startswith("{")
-                 & F.try_variant_get("_w", "$[1]", "variant").isNull())
+                 & F.coalesce(F.try_variant_get("_w", "$[1]", "bigint") == F.xxhash64(line), F.lit(False)))
     flagged = parsed.select(*keep, "_w", is_object.alias("_is_object"))
     return flagged.select(*keep, "_is_object", *[
         F.when(F.col("_is_object"), F.try_variant_get("_w", f"$[0].{name}", "variant")).alias(f"_f_{name}")

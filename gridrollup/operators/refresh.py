@@ -49,15 +49,16 @@ def stored_mark_micros(spark: SparkSession, fact_path: str) -> int | None:
     """Newest bucket start in a stored fact (epoch micros); None when the fact
     is missing or empty.
 
-    The newest bucket lies in the newest date partition, so one folder
-    listing picks that partition and only it is aggregated.
+    The newest bucket lies in the newest date partition that has rows, so one
+    folder listing picks that partition and only it is aggregated.
     """
     dates = partition_values(spark, fact_path, FACT_PARTITION)
-    if not dates:
-        return None
-    newest = max(dt.date.fromisoformat(d) for d in dates)
-    stored = spark.read.schema(FACT_STORED).parquet(fact_path)
-    return high_water_mark_micros(stored.filter(F.col(FACT_PARTITION) == F.lit(newest)))
+    for newest in sorted((dt.date.fromisoformat(d) for d in dates), reverse=True):
+        stored = spark.read.schema(FACT_STORED).parquet(fact_path)
+        mark = high_water_mark_micros(stored.filter(F.col(FACT_PARTITION) == F.lit(newest)))
+        if mark is not None:
+            return mark
+    return None
 
 
 def cutoff_for(mark_us: int | None, lookback: dt.timedelta | int, grain: str) -> int | None:

@@ -14,9 +14,10 @@ follows from three facts about the refresh rule:
   cutoff(v(r)) <= bucket(r).  A bucket's final row aggregates those
   readings; a prior row survives when no such reading exists.
 
-v(r) is an as-of lookup of the arrival time against the run starts; per-run
-marks come from one grouped max over at most (runs + 1) groups, the only
-rows collected.
+v(r) is an as-of lookup of the arrival time against the run starts.  It is
+worked out once per reading, and readings are then kept as mergeable partials
+per (v, bucket, region): marks, facts and reports all come from that small
+table.  Only the per-run marks are collected.
 """
 
 from __future__ import annotations
@@ -25,14 +26,18 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridrollup.functions.buckets import MICROS, bucket_start, grain_seconds
 from gridrollup.operators.asof import count_at_or_before, lookup_by_index
 from gridrollup.operators.refresh import cutoff_for, lookback_micros
-from gridrollup.operators.rollups import regional_rollup
+from gridrollup.operators.rollups import merge_partials, partials_to_fact, rollup_partials
 from gridrollup.operators.upsert import high_water_mark_micros, upsert_by_key
+from gridrollup.schemas import PARTIALS
+from gridrollup.session import work_dir
+from gridrollup.sources.tables import read_stored
 
 # Stands for "no cutoff" (a full build) in comparisons.
 _NO_CUTOFF = -(2 ** 62)
@@ -40,92 +45,86 @@ _NO_CUTOFF = -(2 ** 62)
 
 @dataclass(frozen=True)
 class RunSchedule:
-    """Run starts (ascending, epoch micros) and the mark each run sees."""
+    """Run starts (ascending, epoch micros), the mark each run sees, and the
+    readings as partials per first run that sees them (``run``; the number of
+    runs when none does), bucket and region."""
     run_ids: tuple[int, ...]
     starts_us: tuple[int, ...]
     marks_us: tuple[int | None, ...]
     grain: str
-    arrival_col: str
+    arrivals: DataFrame
 
     @property
     def runs(self) -> int:
         return len(self.starts_us)
 
-    def first_visible_run(self, arrival: Column | None = None) -> Column:
-        """0-based index of the first run that sees a reading; ``runs`` when none does."""
-        col = F.col(self.arrival_col) if arrival is None else arrival
-        return count_at_or_before(col, self.starts_us)
+    @property
+    def visible(self) -> DataFrame:
+        """Partials of the readings that arrived before the last run started."""
+        return self.arrivals.filter(F.col("run") < self.runs)
 
     def cutoffs_us(self, lookback: dt.timedelta | int) -> list[int | None]:
         return [cutoff_for(m, lookback, self.grain) for m in self.marks_us]
 
 
-def plan_schedule(readings: DataFrame, runs: DataFrame, prior_fact: DataFrame | None, grain: str,
-                  arrival_col: str = "sent_at", time_col: str = "recorded_at") -> RunSchedule:
-    """Marks seen by each run of the log when replayed over ``readings``."""
-    log = (runs.select("run_id", F.unix_micros("started_at").alias("start_us"))
-           .orderBy("start_us", "run_id").collect())
-    run_ids = tuple(r["run_id"] for r in log)
-    starts = tuple(r["start_us"] for r in log)
-    probe = RunSchedule(run_ids, starts, (), grain, arrival_col)
-    newest_by_run = {
-        row["v"]: row["newest"]
-        for row in (readings
-                    .groupBy(probe.first_visible_run().alias("v"))
-                    .agg(F.unix_micros(F.max(bucket_start(time_col, grain))).alias("newest"))
-                    .collect())
-        if row["v"] is not None
-    }
+def arrivals_by_run(readings: DataFrame, runs: DataFrame, grain: str, arrival_col: str = "sent_at") -> DataFrame:
+    """Partials of ``readings`` per first run that sees them, bucket and region, stored."""
+    starts = [r["start_us"] for r in _run_log(runs)]
+    seen = readings.withColumn("run", count_at_or_before(F.col(arrival_col), starts)).filter(F.col("run").isNotNull())
+    path = work_dir(readings.sparkSession, f"arrivals-{grain}")
+    rollup_partials(seen, grain, ["run"]).write.parquet(path)
+    return read_stored(readings.sparkSession, path, T.StructType([T.StructField("run", T.IntegerType()), *PARTIALS]))
+
+
+def coarser_arrivals(arrivals: DataFrame, grain: str) -> DataFrame:
+    """The same partials for a coarser grain."""
+    return merge_partials(arrivals.withColumn("window_start", bucket_start("window_start", grain)),
+                          ("run", "window_start", "region_id"))
+
+
+def _run_log(runs: DataFrame) -> list:
+    return (runs.select("run_id", F.unix_micros("started_at").alias("start_us"))
+            .orderBy("start_us", "run_id").collect())
+
+
+def plan_schedule(arrivals: DataFrame, runs: DataFrame, prior_fact: DataFrame | None, grain: str) -> RunSchedule:
+    """Marks seen by each run of the log when replayed over ``arrivals``
+    (see :func:`arrivals_by_run`)."""
+    log = _run_log(runs)
+    newest_by_run = dict(arrivals.groupBy("run").agg(F.unix_micros(F.max("window_start"))).collect())
     mark = high_water_mark_micros(prior_fact)
-    newest = None
     marks = []
-    for k in range(len(starts)):
+    for k in range(len(log)):
         marks.append(mark)
-        seen = newest_by_run.get(k)
-        if seen is not None:
-            newest = seen if newest is None else max(newest, seen)
-        if newest is not None:
-            mark = newest if mark is None else max(mark, newest)
-    return RunSchedule(run_ids, starts, tuple(marks), grain, arrival_col)
-
-
-def visible_readings(readings: DataFrame, schedule: RunSchedule) -> DataFrame:
-    """Readings that arrived before the last run started."""
-    return readings.filter(schedule.first_visible_run() < schedule.runs)
+        mark = max((m for m in (mark, newest_by_run.get(k)) if m is not None), default=None)
+    return RunSchedule(tuple(r["run_id"] for r in log), tuple(r["start_us"] for r in log), tuple(marks), grain, arrivals)
 
 
-def replayed_fact(readings: DataFrame, prior_fact: DataFrame | None, schedule: RunSchedule,
-                  lookback: dt.timedelta | int, time_col: str = "recorded_at") -> DataFrame:
+def replayed_fact(prior_fact: DataFrame | None, schedule: RunSchedule, lookback: dt.timedelta | int) -> DataFrame:
     """The fact after the last run, equal to replaying the runs one by one."""
     cutoffs = [_NO_CUTOFF if c is None else c for c in schedule.cutoffs_us(lookback)]
-    v = schedule.first_visible_run()
-    kept = readings.filter(
-        (v < schedule.runs)
-        & (F.unix_micros(bucket_start(time_col, schedule.grain)) >= lookup_by_index(v, cutoffs, "bigint")))
-    fresh = regional_rollup(kept, schedule.grain, time_col)
+    kept = schedule.visible.filter(F.unix_micros("window_start") >= lookup_by_index(F.col("run"), cutoffs, "bigint"))
+    fresh = partials_to_fact(merge_partials(kept))
     return fresh if prior_fact is None else upsert_by_key(prior_fact, fresh)
 
 
-def lookback_sweep(readings: DataFrame, schedule: RunSchedule, lookbacks: Sequence[dt.timedelta | int],
-                   label: str, unit_seconds: int, time_col: str = "recorded_at") -> DataFrame:
-    """Readings counted by the final fact under each lookback, in one aggregate.
+def lookback_sweep(schedule: RunSchedule, lookbacks: Sequence[dt.timedelta | int],
+                   label: str, unit_seconds: int) -> DataFrame:
+    """Readings counted by the final fact under each lookback.
 
     A reading in bucket b first seen by run v counts under lookback L when
-    floor(mark_v - L) <= b, i.e. L > mark_v - b - grain.  All lookbacks are
-    evaluated as conditional counts of a single pass; no join is needed.
+    floor(mark_v - L) <= b, i.e. L > mark_v - b - grain.  Readings are summed
+    per such gap first, so the lookbacks are compared with few rows.
     Columns: ``label`` (int, in ``unit_seconds``), visible, counted, missed.
     """
     marks = [_NO_CUTOFF if m is None else m for m in schedule.marks_us]
-    v = schedule.first_visible_run()
     grain_us = grain_seconds(schedule.grain) * MICROS
-    visible = v < schedule.runs
-    mark_v = lookup_by_index(v, marks, "bigint")
-    gap_us = mark_v - F.unix_micros(bucket_start(time_col, schedule.grain)) - F.lit(grain_us)
-    no_mark = mark_v == F.lit(_NO_CUTOFF)
+    mark = lookup_by_index(F.col("run"), marks, "bigint")
+    gap = F.when(mark != _NO_CUTOFF, mark - F.unix_micros("window_start") - grain_us).otherwise(_NO_CUTOFF)
+    gaps = schedule.visible.groupBy(gap.alias("gap")).agg(F.sum("samples").alias("samples"))
     steps = [lookback_micros(L) for L in lookbacks]
-    sums = [F.count_if(visible).alias("visible")]
-    sums += [F.count_if(visible & (no_mark | (F.lit(s) > gap_us))).alias(f"c{i}") for i, s in enumerate(steps)]
-    totals = readings.agg(*sums)
+    totals = gaps.agg(F.coalesce(F.sum("samples"), F.lit(0)).alias("visible"), *(
+        F.coalesce(F.sum(F.when(F.col("gap") < s, F.col("samples"))), F.lit(0)).alias(f"c{i}") for i, s in enumerate(steps)))
     rows = F.array(*[
         F.struct(F.lit(s // (unit_seconds * MICROS)).cast("int").alias(label),
                  F.col("visible").alias("visible"), F.col(f"c{i}").alias("counted"))
@@ -149,25 +148,21 @@ def sample_gap(rebuilt: DataFrame, fact: DataFrame) -> DataFrame:
                     (F.col("rebuilt_samples") - F.col("fact_samples")).alias("missed_samples")))
 
 
-def run_audit(readings: DataFrame, schedule: RunSchedule, lookback: dt.timedelta | int,
-              time_col: str = "recorded_at") -> DataFrame:
+def run_audit(schedule: RunSchedule, lookback: dt.timedelta | int) -> DataFrame:
     """What each run of the log did, for one grain and lookback.
 
     Columns: run_id, started_at, mark, cutoff (NULL for a full build),
     arrived (readings first visible to this run) and missed (of those, the
     ones behind the run's cutoff: later runs never reopen their buckets, so
-    only a backfill brings them in).  One grouped pass over the readings;
-    the run table is built from the schedule's literals, not collected data.
+    only a backfill brings them in).  The run table is built from the schedule's literals, not collected data.
     """
     cutoffs = schedule.cutoffs_us(lookback)
     cut_or_floor = [_NO_CUTOFF if c is None else c for c in cutoffs]
-    v = schedule.first_visible_run()
-    bucket_us = F.unix_micros(bucket_start(time_col, schedule.grain))
-    per_run = (readings.select(v.alias("v"), (bucket_us < lookup_by_index(v, cut_or_floor, "bigint")).alias("behind"))
-               .filter(F.col("v") < schedule.runs)
-               .groupBy("v").agg(F.count(F.lit(1)).alias("arrived"), F.count_if("behind").alias("missed")))
+    behind = F.unix_micros("window_start") < lookup_by_index(F.col("run"), cut_or_floor, "bigint")
+    per_run = schedule.visible.groupBy(F.col("run").alias("v")).agg(
+        F.sum("samples").alias("arrived"), F.sum(F.when(behind, F.col("samples"))).alias("missed"))
     k = F.col("id").cast("int")
-    runs = readings.sparkSession.range(schedule.runs).select(
+    runs = schedule.arrivals.sparkSession.range(schedule.runs).select(
         k.alias("v"),
         lookup_by_index(k, list(schedule.run_ids), "bigint").alias("run_id"),
         F.timestamp_micros(lookup_by_index(k, list(schedule.starts_us), "bigint")).alias("started_at"),

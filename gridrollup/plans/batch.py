@@ -10,6 +10,7 @@ unlike a summing table that adds per-load means together.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +25,11 @@ from gridrollup.operators.rollups import (
     merge_partials, partials_to_summary, rollup_partials, sum_by_key,
 )
 from gridrollup.plans.inputs import open_inputs, stream_readings
-from gridrollup.schemas import DEFAULT_FREQUENCY_HZ, RAW_READINGS, READING_REJECTS
+from gridrollup.schemas import DEFAULT_FREQUENCY_HZ, PARTIALS, RAW_READINGS, READING_REJECTS
 from gridrollup.session import work_dir
-from gridrollup.sources.tables import append_raw, scan_table
+from gridrollup.sources.tables import append_raw, read_stored, scan_table
 
+LOG = logging.getLogger(__name__)
 MISSING_TIME = "missing_time"
 SUMMARY_KEYS = ("load_id", "window_start", "region_id")
 
@@ -93,7 +95,7 @@ def load_batch(spark: SparkSession, readings: DataFrame, tables: LoadTables) ->
 
 
 def read_summary_partials(spark: SparkSession, tables: LoadTables) -> DataFrame:
-    return spark.read.parquet(tables.summary_partials)
+    return read_stored(spark, tables.summary_partials, PARTIALS)
 
 
 def merged_hourly_summary(partials: DataFrame) -> DataFrame:
@@ -118,7 +120,7 @@ def per_load_summary(stored: DataFrame) -> DataFrame:
 
 def load_audit(spark: SparkSession, tables: LoadTables) -> DataFrame:
     """table_name, row_count: raw rows, and distinct summary keys after merging."""
-    raw = spark.read.schema(RAW_READINGS).parquet(tables.raw)
+    raw = read_stored(spark, tables.raw, RAW_READINGS)
     keys = read_summary_partials(spark, tables).select("window_start", "region_id").distinct()
     return row_counts({"grid_telemetry": raw, "hourly_regional_summary": keys})
 
@@ -128,14 +130,16 @@ def load_audit(spark: SparkSession, tables: LoadTables) -> DataFrame:
 def _load_all(spark: SparkSession, data_dir: str) -> LoadTables:
     open_inputs(spark)
     tables = LoadTables.under(work_dir(spark, "batch-load"))
-    load_batch(spark, scan_table(spark, data_dir, "grid_readings"), tables)
+    audit = load_batch(spark, scan_table(spark, data_dir, "grid_readings"), tables)
+    for table, rows in audit.collect():
+        LOG.info("%s holds %d rows after the load", table, rows)
     return tables
 
 
 def batch_load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every batch of readings and return the stored raw table."""
     tables = _load_all(spark, data_dir)
-    return spark.read.schema(RAW_READINGS).parquet(tables.raw).select(*RAW_READINGS.fieldNames())
+    return read_stored(spark, tables.raw, RAW_READINGS)
 
 
 def batch_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,6 +162,17 @@ def batch_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged_hourly_summary(read_summary_partials(spark, tables))
 
 
+def hourly_summary_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly summary rebuilt from the stored raw table, as if it were one load.
+
+    Replaces the stored partials; later loads are merged into them as usual.
+    """
+    tables = _load_all(spark, data_dir)
+    rebuilt = backfill_summary_partials(read_stored(spark, tables.raw, RAW_READINGS), load_id=-1)
+    rebuilt.write.mode("overwrite").partitionBy("load_id").parquet(tables.summary_partials)
+    return merged_hourly_summary(read_summary_partials(spark, tables))
+
+
 def hourly_summary_reference_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summing-table merge of per-load summaries: per-load means and peaks
     are added together, as the older summary table did."""

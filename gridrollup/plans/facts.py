@@ -14,11 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridrollup.functions.buckets import grain_seconds
 from gridrollup.operators.quality import check_not_null
 from gridrollup.operators.refresh import backfill_fact, build_fact, refresh_fact, replay_refresh_runs
-from gridrollup.operators.rollups import regional_rollup
+from gridrollup.operators.rollups import merge_partials, partials_to_fact
 from gridrollup.operators.schedule import (
-    lookback_sweep, plan_schedule, replayed_fact, run_audit, sample_gap, visible_readings,
+    RunSchedule, arrivals_by_run, coarser_arrivals, lookback_sweep, plan_schedule, replayed_fact, run_audit,
+    sample_gap,
 )
 from gridrollup.plans.inputs import open_inputs, staged_stream_readings, stream_readings
 from gridrollup.schemas import FACT_COLUMNS
@@ -106,7 +108,7 @@ def replay_runs(spark: SparkSession, data_dir: str, grain: str,
                         state_path=f"{path}_refresh_state")
     fact = _read_back(spark, path, grain)
     if grain == "minute":
-        check_not_null(fact, NOT_NULL_COLUMNS)
+        check_not_null(fact, NOT_NULL_COLUMNS, strict=True)
     return fact
 
 
@@ -122,20 +124,25 @@ def refresh_minutely_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- reports on the end state of the schedule (closed form) -----------------
 
-def _schedule_inputs(spark: SparkSession, data_dir: str, grain: str):
+def _schedules(spark: SparkSession, data_dir: str, *grains: str) -> list[tuple[DataFrame, RunSchedule]]:
+    """The prior fact and the planned schedule of each grain; the topic is decoded once."""
     open_inputs(spark)
-    # Two passes (marks, then the result) read the staged table, not the topic.
-    readings = staged_stream_readings(spark, data_dir)
-    prior = scan_table(spark, data_dir, PRIOR_TABLE[grain])
-    schedule = plan_schedule(readings, scan_table(spark, data_dir, "refresh_runs"), prior, grain)
-    return readings, prior, schedule
+    runs = scan_table(spark, data_dir, "refresh_runs")
+    finest = "minute" if "minute" in grains else "hour"
+    arrivals = arrivals_by_run(stream_readings(spark, data_dir, keep_arrival=True), runs, finest)
+    out = []
+    for grain in grains:
+        prior = scan_table(spark, data_dir, PRIOR_TABLE[grain])
+        own = arrivals if grain == finest else coarser_arrivals(arrivals, grain)
+        out.append((prior, plan_schedule(own, runs, prior, grain)))
+    return out
 
 
 def scheduled_fact(spark: SparkSession, data_dir: str, grain: str,
                    lookback: dt.timedelta | None = None) -> DataFrame:
     """The fact after the logged runs, computed in one pass (closed form)."""
-    readings, prior, schedule = _schedule_inputs(spark, data_dir, grain)
-    return replayed_fact(readings, prior, schedule, DEFAULT_LOOKBACK[grain] if lookback is None else lookback)
+    [(prior, schedule)] = _schedules(spark, data_dir, grain)
+    return replayed_fact(prior, schedule, DEFAULT_LOOKBACK[grain] if lookback is None else lookback)
 
 
 def preview_hourly_fact(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
@@ -151,9 +158,9 @@ def minutely_fact_not_null_tests(spark: SparkSession, data_dir: str, strict: boo
 
 def late_event_gap(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
     """Per bucket: samples in a full rebuild versus samples in the refreshed fact."""
-    readings, prior, schedule = _schedule_inputs(spark, data_dir, grain)
-    fact = replayed_fact(readings, prior, schedule, DEFAULT_LOOKBACK[grain])
-    rebuilt = regional_rollup(visible_readings(readings, schedule), grain)
+    [(prior, schedule)] = _schedules(spark, data_dir, grain)
+    fact = replayed_fact(prior, schedule, DEFAULT_LOOKBACK[grain])
+    rebuilt = partials_to_fact(merge_partials(schedule.visible))
     return sample_gap(rebuilt, fact)
 
 
@@ -169,30 +176,25 @@ def late_event_gap_minutely(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookback_sweep_minutely(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings the minutely fact counts under lookbacks of 0 to 120 minutes."""
-    readings, _, schedule = _schedule_inputs(spark, data_dir, "minute")
+    [(_, schedule)] = _schedules(spark, data_dir, "minute")
     steps = [dt.timedelta(minutes=m) for m in range(0, 121, 5)]
-    return lookback_sweep(readings, schedule, steps, "lookback_minutes", 60)
+    return lookback_sweep(schedule, steps, "lookback_minutes", 60)
 
 
 def lookback_sweep_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings the hourly fact counts under lookbacks of 0 to 48 hours."""
-    readings, _, schedule = _schedule_inputs(spark, data_dir, "hour")
+    [(_, schedule)] = _schedules(spark, data_dir, "hour")
     steps = [dt.timedelta(hours=h) for h in range(0, 49)]
-    return lookback_sweep(readings, schedule, steps, "lookback_hours", 3600)
+    return lookback_sweep(schedule, steps, "lookback_hours", 3600)
 
 
 def refresh_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per logged run and grain: the mark and cutoff it used, readings that
     first became visible to it, and how many of those it left behind its
     cutoff for good (with the default lookbacks)."""
-    open_inputs(spark)
-    readings = staged_stream_readings(spark, data_dir)
-    runs = scan_table(spark, data_dir, "refresh_runs")
     parts = []
-    for grain, label in (("hour", "hourly"), ("minute", "minutely")):
-        prior = scan_table(spark, data_dir, PRIOR_TABLE[grain])
-        schedule = plan_schedule(readings, runs, prior, grain)
-        parts.append(run_audit(readings, schedule, DEFAULT_LOOKBACK[grain])
+    for label, (_, schedule) in zip(("hourly", "minutely"), _schedules(spark, data_dir, "hour", "minute")):
+        parts.append(run_audit(schedule, DEFAULT_LOOKBACK[schedule.grain])
                      .select(F.lit(label).alias("fact"), "*"))
     return parts[0].unionByName(parts[1])
 
@@ -202,19 +204,12 @@ def fact_freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     newest bucket among readings stored before the last logged run, and the
     lag between them in buckets (positive: the fact is behind).  Regions
     present on one side only get NULL on the other."""
-    open_inputs(spark)
-    readings = staged_stream_readings(spark, data_dir)
-    runs = scan_table(spark, data_dir, "refresh_runs")
     parts = []
-    for grain, label in (("hour", "hourly"), ("minute", "minutely")):
-        prior = scan_table(spark, data_dir, PRIOR_TABLE[grain])
-        schedule = plan_schedule(readings, runs, prior, grain)
-        fact = replayed_fact(readings, prior, schedule, DEFAULT_LOOKBACK[grain])
+    for label, (prior, schedule) in zip(("hourly", "minutely"), _schedules(spark, data_dir, "hour", "minute")):
+        fact = replayed_fact(prior, schedule, DEFAULT_LOOKBACK[schedule.grain])
         newest_fact = fact.groupBy("region_id").agg(F.max("window_start").alias("newest_fact_bucket"))
-        newest_data = (visible_readings(readings, schedule)
-                       .groupBy("region_id")
-                       .agg(F.max(F.date_trunc(grain, "recorded_at")).alias("newest_reading_bucket")))
-        step = 3600 if grain == "hour" else 60
+        newest_data = schedule.visible.groupBy("region_id").agg(F.max("window_start").alias("newest_reading_bucket"))
+        step = grain_seconds(schedule.grain)
         lag = ((F.unix_seconds("newest_reading_bucket") - F.unix_seconds("newest_fact_bucket")) / step)
         parts.append(newest_fact.join(newest_data, "region_id", "full_outer")
                      .select(F.lit(label).alias("fact"), "region_id", "newest_fact_bucket",

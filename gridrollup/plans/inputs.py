@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridrollup.functions.buckets import month_key
 from gridrollup.functions.messages import decode_messages
 from gridrollup.schemas import RAW_STREAM
 from gridrollup.session import configure, work_dir
-from gridrollup.sources.tables import append_raw, scan_table, spread_for_cpu
+from gridrollup.sources.tables import append_raw, read_stored, scan_table
 
 STREAM_COLUMNS = tuple(RAW_STREAM.fieldNames())
 
@@ -29,7 +30,7 @@ def accepted_readings(decoded: DataFrame, keep_arrival: bool = False) -> DataFra
 
 def stream_readings(spark: SparkSession, data_dir: str, keep_arrival: bool = False) -> DataFrame:
     """Every reading the stream ingest stores, decoded from the archived topic."""
-    return accepted_readings(decode_messages(spread_for_cpu(scan_table(spark, data_dir, "grid_messages"))), keep_arrival)
+    return accepted_readings(decode_messages(scan_table(spark, data_dir, "grid_messages")), keep_arrival)
 
 
 def staged_stream_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,4 +38,5 @@ def staged_stream_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     month-partitioned table so jobs that scan them repeatedly decode once."""
     path = work_dir(spark, "raw-stream")
     append_raw(stream_readings(spark, data_dir, keep_arrival=True), path)
-    return spark.read.parquet(path).select(*STREAM_COLUMNS, "sent_at")
+    stored = T.StructType([*RAW_STREAM.fields, T.StructField("sent_at", T.TimestampType())])
+    return read_stored(spark, path, stored).select(*STREAM_COLUMNS, "sent_at")

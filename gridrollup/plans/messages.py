@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridrollup.functions.messages import (
-    body_lines, decode_lines, decode_messages as decode_frame, explode_lines, with_json_fields,
+    decode_lines, decode_messages as decode_frame, explode_lines, with_json_fields,
 )
 from gridrollup.operators.stages import fence
 from gridrollup.functions.timeparse import parse_event_time
@@ -15,7 +15,7 @@ from gridrollup.operators.profiles import (
     lateness_quantiles as quantiles_by_region,
 )
 from gridrollup.plans.inputs import open_inputs
-from gridrollup.sources.tables import scan_table, spread_for_cpu
+from gridrollup.sources.tables import scan_table
 
 DECODED_COLUMNS = ("topic", "topic_partition", "msg_offset", "line_no", "sent_at", "recorded_at",
                    "region_id", "asset_type", "megawatts", "pool_price_cad", "reject_reason")
@@ -23,14 +23,15 @@ DECODED_COLUMNS = ("topic", "topic_partition", "msg_offset", "line_no", "sent_at
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     open_inputs(spark)
-    return spread_for_cpu(scan_table(spark, data_dir, "grid_messages"))
+    return scan_table(spark, data_dir, "grid_messages")
 
 
 def _objects(spark: SparkSession, data_dir: str, fields: tuple[str, ...] = ()) -> DataFrame:
     """Lines that are exactly one JSON object, with the named fields as
-    variant columns ``_f_<name>``."""
+    variant columns ``_f_<name>``.  The fence keeps the filter from parsing
+    each line again."""
     lines = explode_lines(_messages(spark, data_dir))
-    return with_json_fields(lines, fields).filter(F.col("_is_object"))
+    return fence(with_json_fields(lines, fields)).filter(F.col("_is_object"))
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,21 +60,15 @@ def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     count; single-line records are counted directly.  The distinct count's
     shuffle therefore carries just the (rare) multi-line records.
     """
-    messages = _messages(spark, data_dir)
-    lines = fence(decode_lines(explode_lines(messages, with_count=True)))
+    lines = fence(decode_lines(explode_lines(_messages(spark, data_dir), with_count=True, with_blank=True)))
     multi = F.when(F.col("line_count") >= 2, F.struct("topic", "topic_partition", "msg_offset"))
-    outcomes = (lines.select(F.coalesce("reject_reason", F.lit("accepted")).alias("outcome"),
-                             "line_count", multi.alias("multi_key"))
-                .groupBy("outcome")
-                .agg(F.count(F.lit(1)).alias("lines"),
-                     F.count_if(F.col("line_count") == 1).alias("single"),
-                     F.count_distinct("multi_key").alias("multi"))
-                .select("outcome", "lines", (F.col("single") + F.col("multi")).alias("messages")))
-    empty = (messages.filter(F.coalesce(F.size(body_lines("value")), F.lit(0)) <= 0)
-             .agg(F.count(F.lit(1)).alias("messages"))
-             .select(F.lit("no_line").alias("outcome"), F.lit(0).cast("long").alias("lines"), "messages")
-             .filter(F.col("messages") > 0))
-    return outcomes.unionByName(empty)
+    outcome = F.when(F.col("line").isNull(), "no_line").otherwise(F.coalesce("reject_reason", F.lit("accepted")))
+    return (lines.select(outcome.alias("outcome"), "line", "line_count", multi.alias("multi_key"))
+            .groupBy("outcome")
+            .agg(F.count("line").alias("lines"),
+                 F.count_if(F.col("line").isNull() | (F.col("line_count") == 1)).alias("single"),
+                 F.count_distinct("multi_key").alias("multi"))
+            .select("outcome", "lines", (F.col("single") + F.col("multi")).alias("messages")))
 
 
 def stream_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,36 +7,44 @@ Streaming query through several micro-batches and a checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gridrollup.plans.facts import DEFAULT_LOOKBACK, PRIOR_TABLE
 from gridrollup.plans.inputs import open_inputs
-from gridrollup.schemas import FACT_COLUMNS
+from gridrollup.schemas import FACT, FACT_COLUMNS
 from gridrollup.session import work_dir
-from gridrollup.sources.tables import read_fact, scan_table, write_fact
-from gridrollup.sources.topic import archive_to_feed, read_topic
+from gridrollup.sources.tables import FACT_STORED, read_stored, read_fact, scan_table, write_fact
+from gridrollup.sources.topic import read_topic, sent_slices
 from gridrollup.streaming.ingest import (
-    LiveFactSink, MinutelySummarySink, RawSink, ReferenceMinutelySink, RefreshSink, RejectSink,
+    LatestReadingSink, LiveFactSink, MinutelySummarySink, RawSink, ReferenceMinutelySink, RefreshSink, RejectSink,
     start_ingest, watermarked_minutely,
 )
 
 FEED_SLICES = 4
 
 
-def topic_feed(spark: SparkSession, data_dir: str, slices: int = FEED_SLICES) -> str:
-    """Replayable feed folder holding every archived topic record."""
+def replay_topic(spark: SparkSession, data_dir: str, start: Callable[[DataFrame], StreamingQuery],
+                 slices: int = FEED_SLICES) -> None:
+    """Let a stream process the archived topic as it would have arrived.
+
+    The records of one span of send time are added to a feed folder, in as many
+    files as the scan has tasks, and ``start`` runs the stream over what is
+    new; then the next span follows.  Every pass resumes from the checkpoint.
+    """
     feed = work_dir(spark, "topic-feed")
-    archive_to_feed(spark, scan_table(spark, data_dir, "grid_messages"), feed, slices)
-    return feed
+    for records in sent_slices(scan_table(spark, data_dir, "grid_messages"), slices):
+        records.write.mode("append").parquet(feed)
+        start(read_topic(spark, feed)).awaitTermination()
 
 
 def ingest_topic(spark: SparkSession, data_dir: str, sinks, root: str, strict: bool = False) -> None:
-    """Run the ingest stream over the whole feed until every record is processed."""
-    records = read_topic(spark, topic_feed(spark, data_dir), max_files_per_trigger=1)
-    query = start_ingest(records, sinks, f"{root}/_checkpoint", strict=strict, available_now=True)
-    query.awaitTermination()
+    """Run the ingest stream until every archived record is processed."""
+    replay_topic(spark, data_dir, lambda records: start_ingest(
+        records, sinks, f"{root}/_checkpoint", strict=strict, available_now=True))
 
 
 def _root(spark: SparkSession, purpose: str) -> str:
@@ -80,7 +88,7 @@ def live_fact(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
     root = _root(spark, f"stream-fact-{grain}")
     sink = LiveFactSink(grain, f"{root}/partials", f"{root}/fact")
     ingest_topic(spark, data_dir, [sink], root)
-    return read_fact(spark, sink.fact_path).select(*FACT_COLUMNS)
+    return read_stored(spark, sink.fact_path, FACT_STORED).select(*FACT_COLUMNS)
 
 
 def stream_hourly_fact_live(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,9 +121,19 @@ def minutely_watermarked_stream(spark: SparkSession, data_dir: str,
                                 delay: str = "5 minutes") -> DataFrame:
     """Minutely rollup emitted once per minute behind an event-time watermark."""
     root = _root(spark, "stream-watermark")
-    records = read_topic(spark, topic_feed(spark, data_dir), max_files_per_trigger=1)
-    query = (watermarked_minutely(records, delay).writeStream.outputMode("append").format("parquet")
-             .option("path", f"{root}/minutely").option("checkpointLocation", f"{root}/_checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(f"{root}/minutely").select(*FACT_COLUMNS)
+
+    def start(records: DataFrame) -> StreamingQuery:
+        return (watermarked_minutely(records, delay).writeStream.outputMode("append").format("parquet")
+                .option("path", f"{root}/minutely").option("checkpointLocation", f"{root}/_checkpoint")
+                .trigger(availableNow=True).start())
+
+    replay_topic(spark, data_dir, start)
+    return read_stored(spark, f"{root}/minutely", FACT)
+
+
+def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest reading of every region and asset type, kept current by the stream."""
+    root = _root(spark, "stream-latest")
+    latest = LatestReadingSink(f"{root}/latest_readings")
+    ingest_topic(spark, data_dir, [latest], root)
+    return latest.read(spark)

@@ -85,6 +85,16 @@ FACT = T.StructType([
 FACT_KEYS = ("window_start", "region_id")
 FACT_COLUMNS = tuple(f.name for f in FACT.fields)
 
+# Mergeable rollup of readings per bucket and region.
+PARTIALS = T.StructType([
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("region_id", T.StringType()),
+    T.StructField("sum_megawatts", T.DoubleType()),
+    T.StructField("max_megawatts", T.FloatType()),
+    T.StructField("sum_price_cad", T.DoubleType()),
+    T.StructField("samples", T.LongType()),
+])
+
 REFRESH_RUNS = T.StructType([
     T.StructField("run_id", T.LongType()),
     T.StructField("started_at", T.TimestampType()),

@@ -8,6 +8,7 @@ running a Spark job for a few bytes.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -19,13 +20,20 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def write_json_once(spark: SparkSession, path: str, payload: dict) -> None:
-    """Create ``path`` holding ``payload`` as JSON; fails if it already exists."""
+    """Create ``path`` holding ``payload`` as JSON; fails if it already exists.
+
+    The text is written under another name first, so a crash leaves no broken file.
+    """
     fs, hpath = _fs_path(spark, path)
-    stream = fs.create(hpath, False)
+    _, draft = _fs_path(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    stream = fs.create(draft, False)
     try:
         stream.write(bytearray(json.dumps(payload, sort_keys=True).encode("utf-8")))
     finally:
         stream.close()
+    if fs.exists(hpath) or not fs.rename(draft, hpath):
+        fs.delete(draft, False)
+        raise FileExistsError(path)
 
 
 def read_json(spark: SparkSession, path: str) -> dict | None:

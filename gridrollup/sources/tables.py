@@ -34,7 +34,7 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+def read_parquet(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
     """Read a stored table; None when the folder does not exist yet."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
     try:
@@ -45,6 +45,13 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
         raise
 
 
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read a stored table's declared columns; no rows when nothing was stored yet."""
+    declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    df = read_parquet(spark, path, declared)
+    return spark.createDataFrame([], declared) if df is None else df.select(*declared.fieldNames())
+
+
 def append_raw(df: DataFrame, path: str, extra_partitions: Sequence[str] = ()) -> None:
     """Append readings to a month-partitioned raw table, creating it if absent.
 
@@ -101,25 +108,3 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored fact with its six columns; None when it does not exist."""
     df = read_parquet(spark, path, FACT_STORED)
     return None if df is None else df.select(*FACT_COLUMNS)
-
-
-# Unique key of a topic record: hashing on it spreads records evenly.
-RECORD_KEY = ("topic", "topic_partition", "msg_offset")
-
-
-def spread_for_cpu(df: DataFrame, keys: tuple[str, ...] = RECORD_KEY) -> DataFrame:
-    """Spread a scan over all cores before CPU-heavy per-row work.
-
-    A few large files can yield fewer splits than cores (a Parquet row group
-    is the smallest split).  Then one shuffle of the raw records is cheaper
-    than decoding on a fraction of the cores.  Hashing on a unique key keeps
-    the shuffle deterministic for task retries without the per-partition sort
-    a round-robin repartition needs.  Inputs that already have enough splits,
-    as on a cluster, are returned unchanged.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    if keys and all(k in df.columns for k in keys):
-        return df.repartition(parallelism, *keys)
-    return df.repartition(parallelism)

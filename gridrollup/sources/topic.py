@@ -8,9 +8,12 @@ streaming checkpoint, so a restarted query resumes where it stopped.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridrollup.functions.buckets import micros_literal
 from gridrollup.schemas import MESSAGES
 
 
@@ -38,23 +41,15 @@ def read_topic(spark: SparkSession, source: str, fmt: str = "parquet", topic: st
     raise ValueError(f"unknown topic format {fmt!r}")
 
 
-def archive_to_feed(spark: SparkSession, messages: DataFrame, feed: str, slices: int = 8) -> int:
-    """Lay an archived topic out as a feed folder that replays in send order.
+def sent_slices(messages: DataFrame, slices: int) -> Iterator[DataFrame]:
+    """An archived topic cut into spans of equal send time, oldest first.
 
-    The send-time range is cut into ``slices`` equal spans; each span is
-    written as its own file, one after another, so a file stream reading one
-    file per trigger sees the records in send order.  Returns the number of
-    slices written.  Only the range bounds reach the driver.
+    Each span is a filter on ``sent_at`` bounds, which reaches the scan.  Only
+    the range bounds reach the driver.
     """
-    bounds = messages.agg(F.unix_micros(F.min("sent_at")).alias("lo"),
-                          F.unix_micros(F.max("sent_at")).alias("hi")).first()
-    if bounds["lo"] is None:
-        return 0
-    lo, hi = bounds["lo"], bounds["hi"] + 1
-    step = max(1, -(-(hi - lo) // slices))
-    slice_no = F.floor((F.unix_micros("sent_at") - F.lit(lo)) / F.lit(step)).cast("int")
-    tagged = messages.withColumn("_slice", slice_no)
-    for k in range(slices):
-        (tagged.filter(F.col("_slice") == k).drop("_slice").coalesce(1)
-         .write.mode("append").parquet(feed))
-    return slices
+    low, high = messages.agg(F.unix_micros(F.min("sent_at")), F.unix_micros(F.max("sent_at"))).first()
+    if low is None:
+        return
+    step = (high - low) // slices + 1
+    for start in range(low, high + 1, step):
+        yield messages.filter((F.col("sent_at") >= micros_literal(start)) & (F.col("sent_at") < micros_literal(start + step)))

@@ -21,17 +21,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from gridrollup.functions.buckets import month_key
 from gridrollup.functions.messages import decode_messages
 from gridrollup.operators.rollups import (
     merge_partials, partials_to_fact, rollup_partials, sum_by_key,
 )
 from gridrollup.operators.refresh import refresh_fact
-from gridrollup.schemas import RAW_STREAM, STREAM_REJECTS
+from gridrollup.plans.inputs import accepted_readings
+from gridrollup.schemas import PARTIALS, RAW_STREAM, STREAM_REJECTS
 from gridrollup.sources.tables import (
-    FACT_PARTITION, RAW_SORT, overwrite_fact_dates, overwrite_partitions, read_parquet, spread_for_cpu,
+    FACT_PARTITION, RAW_SORT, overwrite_fact_dates, overwrite_partitions, read_parquet, read_stored,
 )
 
 BATCH_COL = "ingest_batch"
@@ -41,13 +42,6 @@ class RejectedLines(RuntimeError):
     """Raised in strict mode when a micro-batch holds a line that cannot be stored."""
 
 
-def accepted_rows(decoded: DataFrame) -> DataFrame:
-    """Stored raw stream rows of a decoded batch."""
-    return (decoded.filter(F.col("reject_reason").isNull())
-            .select("recorded_at", "region_id", "asset_type", "megawatts", "pool_price_cad",
-                    month_key("recorded_at").alias("yyyymm")))
-
-
 def rejected_rows(decoded: DataFrame) -> DataFrame:
     """Quarantine rows of a decoded batch: record key, line, trimmed text, reason."""
     return (decoded.filter(F.col("reject_reason").isNotNull())
@@ -72,11 +66,11 @@ class RawSink(BatchSink):
     path: str
 
     def write(self, spark, decoded, batch_id):
-        overwrite_partitions(_tag(accepted_rows(decoded), batch_id), self.path,
+        overwrite_partitions(_tag(accepted_readings(decoded), batch_id), self.path,
                              ["yyyymm", BATCH_COL], RAW_SORT[1:])
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).select(*RAW_STREAM.fieldNames())
+        return read_stored(spark, self.path, RAW_STREAM)
 
 
 @dataclass
@@ -88,10 +82,19 @@ class RejectSink(BatchSink):
         overwrite_partitions(_tag(rejected_rows(decoded), batch_id), self.path, [BATCH_COL])
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).select(*STREAM_REJECTS.fieldNames())
+        return read_stored(spark, self.path, STREAM_REJECTS)
 
 
 THROUGH_COL = "through_batch"
+DATED_PARTIALS = T.StructType([*PARTIALS.fields, T.StructField(FACT_PARTITION, T.DateType())])
+# A reading's time and its message's place; the measures only come along.
+LATEST_ORDER = ("recorded_at", "sent_at", "topic", "topic_partition", "msg_offset", "line_no", "megawatts", "pool_price_cad")
+LATEST = (
+    "region_id string, asset_type string, latest struct<recorded_at: timestamp, sent_at: timestamp, topic: string, "
+    "topic_partition: int, msg_offset: bigint, line_no: int, megawatts: float, pool_price_cad: float>, "
+    f"{BATCH_COL} bigint")
+BATCH_MEANS = T.StructType([*PARTIALS.fields[:2], T.StructField("avg_megawatts", T.DoubleType()),
+                            T.StructField("total_samples", T.LongType())])
 
 
 @dataclass
@@ -138,7 +141,7 @@ class ConsolidatedPartials:
             fresh.unpersist()
 
     def read(self, spark: SparkSession, dates: list | None = None) -> DataFrame:
-        df = spark.read.parquet(self.path)
+        df = read_stored(spark, self.path, DATED_PARTIALS)
         return df if dates is None else df.filter(F.col(FACT_PARTITION).isin(dates))
 
 
@@ -150,7 +153,7 @@ class MinutelySummarySink(BatchSink):
     path: str
 
     def write(self, spark, decoded, batch_id):
-        ConsolidatedPartials(self.path, "minute").merge_batch(spark, accepted_rows(decoded), batch_id)
+        ConsolidatedPartials(self.path, "minute").merge_batch(spark, accepted_readings(decoded), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         p = ConsolidatedPartials(self.path, "minute").read(spark)
@@ -166,14 +169,14 @@ class ReferenceMinutelySink(BatchSink):
     path: str
 
     def write(self, spark, decoded, batch_id):
-        p = rollup_partials(accepted_rows(decoded), "minute")
+        p = rollup_partials(accepted_readings(decoded), "minute")
         rows = p.select("window_start", "region_id",
                         (F.col("sum_megawatts") / F.col("samples")).alias("avg_megawatts"),
                         F.col("samples").cast("long").alias("total_samples"))
         overwrite_partitions(_tag(rows, batch_id), self.path, [BATCH_COL])
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return sum_by_key(spark.read.parquet(self.path).drop(BATCH_COL), ["window_start", "region_id"])
+        return sum_by_key(read_stored(spark, self.path, BATCH_MEANS), ["window_start", "region_id"])
 
 
 @dataclass
@@ -192,7 +195,7 @@ class LiveFactSink(BatchSink):
 
     def write(self, spark, decoded, batch_id):
         partials = ConsolidatedPartials(self.partials_path, self.grain)
-        dates = partials.merge_batch(spark, accepted_rows(decoded), batch_id)
+        dates = partials.merge_batch(spark, accepted_readings(decoded), batch_id)
         if dates:
             overwrite_fact_dates(partials_to_fact(partials.read(spark, dates)), self.fact_path, self.grain)
 
@@ -210,7 +213,7 @@ class RefreshSink(BatchSink):
     lookback: object = 0
 
     def write(self, spark, decoded, batch_id):
-        refresh_fact(spark, spark.read.parquet(self.raw.path), self.fact_path, self.grain,
+        refresh_fact(spark, self.raw.read(spark), self.fact_path, self.grain,
                      self.lookback, state_path=f"{self.fact_path}_refresh_state",
                      run_token=f"batch-{batch_id}")
 
@@ -218,7 +221,7 @@ class RefreshSink(BatchSink):
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, sinks: Sequence[BatchSink],
                   strict: bool = False) -> None:
     """Decode one micro-batch once and feed every sink."""
-    decoded = decode_messages(spread_for_cpu(batch), with_line=True).persist()
+    decoded = decode_messages(batch, with_line=True).persist()
     try:
         if strict:
             bad = decoded.filter(F.col("reject_reason").isNotNull()).limit(1).collect()
@@ -249,6 +252,35 @@ def start_ingest(records: DataFrame, sinks: Sequence[BatchSink], checkpoint: str
     return writer.start()
 
 
+@dataclass
+class LatestReadingSink(BatchSink):
+    """The newest reading per region and asset type.
+
+    Equal times are settled by the later message.  Every batch writes a whole
+    new version of the small table, made from the version before it, so a
+    replayed batch writes the same version again.
+    """
+    path: str
+
+    def _version(self, spark: SparkSession, below: int | None = None) -> DataFrame:
+        stored = read_stored(spark, self.path, LATEST)
+        if below is not None:
+            stored = stored.filter(F.col(BATCH_COL) < below)
+        newest = stored.agg(F.max(BATCH_COL)).first()[0]
+        return stored.filter(F.col(BATCH_COL) == newest).drop(BATCH_COL)
+
+    def write(self, spark, decoded, batch_id):
+        fresh = (decoded.filter(F.col("reject_reason").isNull())
+                 .select("region_id", "asset_type", F.struct(*LATEST_ORDER).alias("latest")))
+        both = fresh.unionByName(self._version(spark, below=batch_id))
+        merged = both.groupBy("region_id", "asset_type").agg(F.max("latest").alias("latest"))
+        overwrite_partitions(_tag(merged, batch_id), self.path, [BATCH_COL])
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._version(spark).select("region_id", "asset_type", *(
+            f"latest.{c}" for c in ("recorded_at", "megawatts", "pool_price_cad", "sent_at")))
+
+
 def watermarked_minutely(records: DataFrame, delay: str = "5 minutes") -> DataFrame:
     """Minutely per-region rollup with an event-time watermark (append mode).
 

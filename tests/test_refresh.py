@@ -1,13 +1,15 @@
 import datetime as dt
+import os
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from gridrollup.functions.buckets import month_key
+from gridrollup.operators.quality import DataTestFailure, check_not_null
 from gridrollup.operators.refresh import backfill_fact, refresh_fact, replay_refresh_runs
 from gridrollup.operators.rollups import regional_rollup
-from gridrollup.operators.schedule import lookback_sweep, plan_schedule, replayed_fact
+from gridrollup.operators.schedule import arrivals_by_run, lookback_sweep, plan_schedule, replayed_fact
 from gridrollup.sources.tables import read_fact
 
 # Seven made-up readings in two batches crossing a month boundary; batch 1
@@ -68,8 +70,8 @@ def test_worked_example_refreshed_per_batch(spark, scratch, grain, lookback, exp
     # the closed form over a two-run log agrees
     runs = spark.createDataFrame([(1, "2024-02-01 00:03:30"), (2, "2024-02-01 00:04:30")], "run_id long, s string") \
         .select("run_id", F.to_timestamp("s").alias("started_at"))
-    schedule = plan_schedule(readings, runs, None, grain)
-    assert as_dict(replayed_fact(readings, None, schedule, lookback)) == expected
+    schedule = plan_schedule(arrivals_by_run(readings, runs, grain), runs, None, grain)
+    assert as_dict(replayed_fact(None, schedule, lookback)) == expected
 
 
 def test_retry_reuses_saved_cutoff(spark, scratch):
@@ -78,10 +80,29 @@ def test_retry_reuses_saved_cutoff(spark, scratch):
     refresh_fact(spark, readings.filter("sent_at <= '2024-02-01 00:03:00'"), path, "minute", 300)
     first = refresh_fact(spark, readings, path, "minute", 300, state_path=state, run_token="r1")
     # a later reading raises the mark; a retry of r1 must still use r1's cutoff
+    later = readings_frame(spark, [(1, "2024-02-01 00:30:00", "NORTH", 1.0, 1.0)])
+    refresh_fact(spark, readings.unionByName(later), path, "minute", 300)
     again = refresh_fact(spark, readings, path, "minute", 300, state_path=state, run_token="r1")
     assert again.cutoff_us == first.cutoff_us and not again.full_build
 
 
+def test_empty_newest_date_does_not_hide_the_mark(spark, scratch):
+    from gridrollup.operators.refresh import stored_mark_micros
+    path = f"{scratch}/fact"
+    refresh_fact(spark, readings_frame(spark, WORKED), path, "minute")
+    mark = stored_mark_micros(spark, path)
+    os.mkdir(f"{path}/window_date=2024-03-01")
+    assert mark is not None and stored_mark_micros(spark, path) == mark
+
+
+def test_strict_not_null_test_fails_on_a_null(spark):
+    fact = spark.createDataFrame([("N", 1.0), (None, 2.0)], "region_id string, avg_megawatts double")
+    found = check_not_null(fact, ["region_id", "avg_megawatts"]).collect()
+    assert [tuple(r) for r in found] == [("region_id", 1, False), ("avg_megawatts", 0, True)]
+    with pytest.raises(DataTestFailure, match="region_id"):
+        check_not_null(fact, ["region_id"], strict=True)
+
+
 def test_backfill_keeps_rows_without_readings(spark, scratch):
     path = f"{scratch}/fact"
     readings = readings_frame(spark, WORKED)
@@ -130,11 +151,11 @@ def test_closed_form_equals_run_by_run_replay(spark, scratch, seed, grain, lookb
     path = f"{scratch}/fact"
     replay_refresh_runs(spark, readings, runs, path, grain, lookback, state_path=f"{scratch}/state")
     looped = sorted(tuple(r) for r in read_fact(spark, path).collect())
-    schedule = plan_schedule(readings, runs, None, grain)
-    closed = sorted(tuple(r) for r in replayed_fact(readings, None, schedule, lookback).collect())
+    schedule = plan_schedule(arrivals_by_run(readings, runs, grain), runs, None, grain)
+    closed = sorted(tuple(r) for r in replayed_fact(None, schedule, lookback).collect())
     assert looped == closed
     # the sweep's count under this lookback equals the samples the fact holds
-    sweep = lookback_sweep(readings, schedule, [lookback], "lb", 60).collect()[0]
+    sweep = lookback_sweep(schedule, [lookback], "lb", 60).collect()[0]
     assert sweep.counted == sum(r[5] for r in looped)
     visible = readings.filter(F.col("sent_at") < runs.agg(F.max("started_at")).first()[0]).count()
     assert sweep.visible == visible

@@ -100,14 +100,14 @@ def test_strict_mode_fails_the_batch(spark, scratch):
 
 
 def test_replay_heals_a_batch_that_failed_between_writes(spark, scratch):
-    from gridrollup.streaming.ingest import ConsolidatedPartials, accepted_rows
+    from gridrollup.streaming.ingest import ConsolidatedPartials, accepted_readings
     records = _all_records(spark)
     first, second = records.filter("msg_offset < 3"), records.filter("msg_offset >= 3")
     sink = LiveFactSink("minute", f"{scratch}/p", f"{scratch}/f")
     process_batch(spark, first, 0, [sink])
     # batch 1 merged its partials, then failed before rewriting the fact
     ConsolidatedPartials(sink.partials_path, "minute").merge_batch(
-        spark, accepted_rows(decode_messages(second)), 1)
+        spark, accepted_readings(decode_messages(second)), 1)
     process_batch(spark, second, 1, [sink])  # the replay
     accepted = decode_messages(records).filter("reject_reason IS NULL")
     assert _rows(read_fact(spark, sink.fact_path)) == _rows(regional_rollup(accepted, "minute"))
