@@ -60,6 +60,15 @@ def stream_ingest_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.read(spark)
 
 
+def compact_raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream every accepted reading, merge the finished micro-batches, and return the raw table."""
+    root = _root(spark, "stream-compact")
+    raw = RawSink(f"{root}/raw_kafka_telemetry")
+    ingest_topic(spark, data_dir, [raw], root)
+    raw.compact(spark)
+    return raw.read(spark)
+
+
 def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic and return the quarantine of lines that could not be stored."""
     root = _root(spark, "stream-ingest")

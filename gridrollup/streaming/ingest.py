@@ -31,6 +31,7 @@ from gridrollup.operators.rollups import (
 from gridrollup.operators.refresh import refresh_fact
 from gridrollup.plans.inputs import accepted_readings
 from gridrollup.schemas import PARTIALS, RAW_STREAM, STREAM_REJECTS
+from gridrollup.sources.control import partition_values
 from gridrollup.sources.tables import (
     FACT_PARTITION, RAW_SORT, overwrite_fact_dates, overwrite_partitions, read_parquet, read_stored,
 )
@@ -62,15 +63,49 @@ def _tag(df: DataFrame, batch_id: int) -> DataFrame:
 
 @dataclass
 class RawSink(BatchSink):
-    """Accepted readings into the month-partitioned raw stream table."""
+    """Accepted readings into the month-partitioned raw stream table.
+
+    Each month holds one piece per micro-batch until :meth:`compact` merges the
+    finished ones.  A piece numbered -(n + 1) replaces all up to batch n.
+    """
     path: str
 
     def write(self, spark, decoded, batch_id):
         overwrite_partitions(_tag(accepted_readings(decoded), batch_id), self.path,
                              ["yyyymm", BATCH_COL], RAW_SORT[1:])
 
+    def _pieces(self, spark: SparkSession) -> dict[int, list[int]]:
+        """Piece numbers per month, from folder listings."""
+        return {int(month): [int(v) for v in partition_values(spark, f"{self.path}/yyyymm={month}", BATCH_COL)]
+                for month in partition_values(spark, self.path, "yyyymm")}
+
+    def _current(self, spark: SparkSession, pieces: dict[int, list[int]]) -> DataFrame:
+        """The table without the pieces that a merged one replaces."""
+        rows = read_stored(spark, self.path, T.StructType([*RAW_STREAM.fields, T.StructField(BATCH_COL, T.LongType())]))
+        for month, numbers in pieces.items():
+            merged = min(numbers, default=0)
+            if merged < 0:
+                rows = rows.filter((F.col("yyyymm") != month) | (F.col(BATCH_COL) == merged) | (F.col(BATCH_COL) >= -merged))
+        return rows
+
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_stored(spark, self.path, RAW_STREAM)
+        return self._current(spark, self._pieces(spark)).select(*RAW_STREAM.fieldNames())
+
+    def compact(self, spark: SparkSession) -> None:
+        """Merge each month's finished micro-batches, in key order.
+
+        The newest batch stays apart, so it can be replayed.  Readers turn to a
+        month's merged piece once it is complete, so a stop halfway changes no
+        row.  Replaced pieces are left for the storage's retention rules.
+        """
+        pieces = self._pieces(spark)
+        newest = max((n for numbers in pieces.values() for n in numbers), default=0)
+        months = [m for m, numbers in pieces.items() if any(-min(numbers) <= n < newest for n in numbers)]
+        if newest <= 0 or not months:
+            return
+        finished = self._current(spark, pieces).filter(F.col("yyyymm").isin(months) & (F.col(BATCH_COL) < newest))
+        overwrite_partitions(_tag(finished.repartitionByRange(*RAW_SORT), -newest), self.path,
+                             ["yyyymm", BATCH_COL], RAW_SORT[1:])
 
 
 @dataclass
