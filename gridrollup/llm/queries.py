@@ -57,9 +57,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", F.get(kinds, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
+    def count_of(kind: str) -> Column:
+        of_kind = F.filter("known", lambda s: s["kind"] == personal_data.KINDS.index(kind))
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
+
     found = personal_data.find_personal_data(corpus_table(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("known", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
-              for i, kind in enumerate(personal_data.KINDS[:4])]
+    counts = [count_of(kind) for kind in ("email", "ip", "card", "phone")]
     return found.select("doc_id", *counts, F.sha2(listed("known"), 256).alias("base_sha256"),
                         listed("spans").alias("spans"))
 
