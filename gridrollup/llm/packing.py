@@ -9,6 +9,7 @@ place from its rank among the pieces of its length.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,9 +30,33 @@ END_OF_DOCUMENT = 0
 RANK_GROUPS = 64
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# White space runs from this length on are encoded apart: the pattern's
+# lookahead runs out of stack on a million characters.
+LONG_GAP = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+
+
+class TextEncoder:
+    """Token ids of texts, however long."""
+
+    def __init__(self, **vocabulary: dict[bytes, int] | dict[str, int]):
+        self.texts = tiktoken.Encoding("texts", pat_str=SPLIT_PATTERN, **vocabulary)
+        self.gaps = tiktoken.Encoding("gaps", pat_str=r"\s+", **vocabulary)
+
+    def __call__(self, text: str) -> np.ndarray:
+        parts, at = [], 0
+        for gap in LONG_GAP.finditer(text):
+            # The last character of a gap belongs to the word after it.
+            end = gap.end() - (gap.end() < len(text))
+            parts += [self._ids(text[at:gap.start()]), self.gaps.encode_to_numpy(text[gap.start():end])]
+            at = end
+        return np.concatenate([*parts, self._ids(text[at:])]) if parts else self._ids(text)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return self.texts.encode_to_numpy(text, allowed_special="all")
+
 
 @lru_cache(maxsize=2)
-def load_encoder(tokenizer_file: str) -> tiktoken.Encoding:
+def load_encoder(tokenizer_file: str) -> TextEncoder:
     """The byte-level BPE of a ``tokenizers`` JSON file whose ids follow merge order.
 
     The file writes each byte as one printable character: printable Latin-1
@@ -45,7 +70,7 @@ def load_encoder(tokenizer_file: str) -> tiktoken.Encoding:
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in token): i
              for token, i in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    return TextEncoder(mergeable_ranks=ranks, special_tokens=special)
 
 
 def document_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
@@ -65,7 +90,7 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encoder.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                ids = encoder(text.as_py() or "")
                 ids = np.append(ids, END_OF_DOCUMENT).astype("<u4")
                 first = len(ids) % capacity or min(capacity, len(ids))
                 edges = [0, *range(first, len(ids) + 1, capacity)]

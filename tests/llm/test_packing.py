@@ -58,5 +58,11 @@ def test_pieces_rebuild_each_document(spark):
         assert [o for o, _ in sorted(own)] == [sum(n for _, n in sorted(own)[:i]) for i in range(len(own))]
 
 
+@pytest.mark.parametrize("text", ["a" + " " * 1_200_000 + "b", " \n" * 600_000, "\x1c" + "\t" * 20_000 + "\x85's"])
+def test_long_white_space(text):
+    expected = Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids
+    assert packing.load_encoder(TOKENIZER)(text).tolist() == expected
+
+
 def test_no_documents_give_no_pieces(spark):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id bigint, text string"), TOKENIZER).count() == 0
