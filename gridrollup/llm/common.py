@@ -27,6 +27,14 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front if ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def salted_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], spread: Column,
                   how: str = "left", salts: int = 16) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with one row per key, splitting hot keys.

@@ -133,4 +133,4 @@ def find_leaks(docs: DataFrame, items: DataFrame, max_edits: float = 0.2, min_wo
 def without_leaks(docs: DataFrame, items: DataFrame, **limits: float) -> DataFrame:
     """``docs`` without the documents that contain a benchmark item."""
     leaked = find_leaks(docs, items, **limits).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("_leaked")), "left_anti")
+    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["_leaked"]), "left_anti")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridrollup.llm.common import WHITE_SPACE, salted_lookup
+from gridrollup.llm.common import WHITE_SPACE, salted_lookup, unused_name
 from gridrollup.llm.cuckoo import CuckooFilter
 from gridrollup.session import work_dir
 
@@ -142,13 +142,14 @@ class LineIndex:
         an empty text.  Further columns are kept; an n_lines or n_dropped of the
         input is replaced.
         """
+        docs = docs.drop("n_lines", "n_dropped")
+        gone_keys = unused_name(docs, "_keys")
         reported = self._reported(_document_keys(docs, self.shards))
         dropped = (salted_lookup(reported, self.frequent().select("shard", "key"), ["shard", "key"],
                                  F.col("doc_id"), "inner")
-                   .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("key").alias("_keys")))
-        docs = docs.drop("n_lines", "n_dropped")
-        joined = docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_doc")), "left").select(
-            *(docs[c] for c in docs.columns), "_keys")
+                   .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("key").alias(gone_keys)))
+        joined = docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_doc"]), "left").select(
+            *(docs[c] for c in docs.columns), dropped[gone_keys])
         at = docs.columns.index("text")
         kept = docs.schema.names
 

@@ -169,7 +169,7 @@ def score_documents(docs: DataFrame, keep: list[str]) -> DataFrame:
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is judged good, with the same columns."""
-    digest = F.md5(F.coalesce("text", F.lit("")))
+    digest = F.md5(F.coalesce(docs["text"], F.lit("")))
     judged = score_documents(docs.select("doc_id", "text", digest.alias("digest")), ["doc_id", "digest"])
     poor = judged.where("NOT kept").select(F.col("doc_id").alias("_poor_id"), F.col("digest").alias("_poor_digest")).distinct()
-    return docs.join(poor, F.col("doc_id").eqNullSafe(F.col("_poor_id")) & (digest == F.col("_poor_digest")), "left_anti")
+    return docs.join(poor, docs["doc_id"].eqNullSafe(poor["_poor_id"]) & (digest == poor["_poor_digest"]), "left_anti")
