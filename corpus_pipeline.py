@@ -22,9 +22,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove lines that ten or more documents share; n_chars follows the text."""
+    """Remove lines that ten or more documents share; n_chars follows the text.
+
+    Near copies count as one document, or else all lines of a text with many
+    copies would go.  Rows without doc_id are told apart by their text.
+    """
+    named = docs.select(F.coalesce("doc_id", F.xxhash64("text")).alias("doc_id"), "text")
     index = line_dedup.LineIndex(spark, min_documents=10)
-    index.insert(docs)
+    index.insert(jaccard_join.one_of_each_group(named, size=5, percent=80).distinct())
     return index.clean(docs).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 

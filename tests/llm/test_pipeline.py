@@ -43,3 +43,17 @@ def test_each_stage_removes_what_it_should(spark, folder):
 
 def test_all_kept_documents_are_packed(spark, folder):
     assert {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()} == {None, *range(12)}
+
+
+def test_texts_with_many_copies_keep_their_lines(spark, folder):
+    words = [f"word{i}" for i in range(400)]
+    lines = [" ".join(random.Random(i).choices(words, k=20)) for i in range(60)]
+    copied, repeated, unnamed = ("\n".join(lines[i:i + 10]) for i in (0, 10, 20))
+    rows = [(i, f"Shared line\n{copied}\nCopy {i}") for i in range(12)]
+    rows += [(20, f"Shared line\n{repeated}")] * 12 + [(None, f"Shared line\n{unnamed}\nCopy {i}") for i in range(12)]
+    rows += [(30 + i, f"Shared line\n{lines[30 + i]}") for i in range(12)]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id bigint, text string, n_chars bigint")
+    cleaned = corpus_pipeline.drop_shared_lines(spark, docs, folder)
+    assert sorted(r.text for r in cleaned.collect()) == sorted(t.removeprefix("Shared line\n") for _, t in rows)
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, staged(cleaned, "stage"), folder).where("doc_id < 20")
+    assert [(r.doc_id, r.text) for r in kept.collect()] == [(0, f"{copied}\nCopy 0")]
