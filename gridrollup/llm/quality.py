@@ -19,8 +19,12 @@ from gridrollup.llm.common import WHITE_SPACE, staged
 
 SYMBOLS = "#*$%&|<>"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-# A word as prose has it: letters, only the first a capital, and perhaps a stop.
-PLAIN_WORD = r"(?<![^ \t-\r])\p{L}\p{Ll}*+[.,;:?]?(?![^ \t-\r])"
+# A word as prose has it: letters with their marks and joiners, only the first a
+# capital, and perhaps a stop (also an Arabic or Devanagari one).
+PLAIN_WORD = (r"(?<![^ \t-\r])\p{L}[\p{Ll}\p{Lo}\p{Lm}\p{M}\x{200C}\x{200D}]*+"
+              r"[.,;:?\x{60C}\x{61B}\x{61F}\x{6D4}\x{964}\x{965}]?(?![^ \t-\r])")
+# Scripts without spaces between words: Thai to Burmese, Khmer, kana and Chinese characters.
+UNSPACED = r"[\x{E00}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{20000}-\x{3FFFF}]"
 WINDOW = 5
 
 
@@ -58,10 +62,15 @@ def repeated_words(words: Column) -> Column:
 
 
 def text_statistics(text: Column) -> dict[str, Column]:
-    """Counts over a whole text; words are separated by space and tab to carriage return."""
+    """Counts over a whole text; words are separated by space and tab to carriage return.
+
+    n_plain_words is null for texts written without spaces, so that its rule abstains.
+    """
     blank = r"[ \t-\r]+"
     words = F.array_remove(F.split(text, blank), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
+    # Each character of those scripts takes three bytes or more, which is quicker to rule out.
+    spaced = (F.octet_length(text) <= 2 * F.length(text)) | (2 * F.regexp_count(text, F.lit(UNSPACED)) <= F.length(text))
     return {
         "n_words": F.size(words).cast("long"),
         "word_chars": F.length(F.translate(text, WHITE_SPACE, "")).cast("long"),
@@ -70,7 +79,7 @@ def text_statistics(text: Column) -> dict[str, Column]:
         "n_repeat_words": repeated_words(words),
         "n_capitals": _count_of(text, CAPITALS),
         "n_exclamations": _count_of(text, "!"),
-        "n_plain_words": F.regexp_count(text, F.lit(PLAIN_WORD)).cast("long"),
+        "n_plain_words": F.when(spaced, F.regexp_count(text, F.lit(PLAIN_WORD))).cast("long"),
     }
 
 

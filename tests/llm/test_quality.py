@@ -40,5 +40,18 @@ def test_keeps_prose_and_drops_junk(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(200))
 
 
+def test_keeps_prose_in_every_script(spark):
+    rng = random.Random(3)
+
+    def prose(letters, space=" ", stop="."):
+        return "\n".join(space.join("".join(rng.choices(letters, k=rng.randint(2, 9))) for _ in range(12)) + stop for _ in range(12))
+
+    rows = [prose("abcdefghij") for _ in range(200)] + [" | ".join(prose("abcdefghij").split()) for _ in range(40)]
+    others = [prose("ابتثجحخدذر", stop="؟"), prose(["क", "खा", "गि", "घ", "नी"], stop="।"), prose("가나다라마바사"), prose(["e\u0301", "a", "b", "c"]),
+              prose("天地人山水火木金土", "，", "。"), prose("กขคงจฉชซ", "")]
+    docs = spark.createDataFrame(list(enumerate(rows + others)), "doc_id bigint, text string")
+    assert {r.doc_id for r in quality.good_documents(docs).collect()} == {*range(200), *range(240, 246)}
+
+
 def test_no_documents(spark):
     assert quality.good_documents(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
