@@ -118,22 +118,24 @@ def confident_patterns(seen: DataFrame, rounds: int = 3, least: float = 0.8, sup
     ``seen`` has pattern, value and kind (null where unknown).  Every distinct
     string counts once for a pattern.  A pattern needs ``support`` strings and
     a mean confidence of ``least``; one that introduces several kinds keeps the
-    most frequent.
+    most frequent.  A pattern without known identifiers takes the kind of the
+    strings that it shares with other patterns.
     """
     edges = staged(seen.groupBy("pattern", "value").agg(F.max("kind").alias("kind")), "mentions")
-    score = edges.select("pattern", "value", F.col("kind").isNotNull().cast("double").alias("p"))
+    score = edges.select("pattern", "value", F.col("kind").alias("seed"), "kind", F.col("kind").isNotNull().cast("double").alias("p"))
+    most = F.array_max(F.array(*(F.struct(F.count_if(F.col("seed") == k).alias("seeds"), F.count_if(F.col("kind") == k).alias("all"),
+                                          F.lit(k).alias("kind")) for k in range(len(KINDS)))))
     patterns = None
     for _ in range(rounds):
-        patterns = staged(score.groupBy("pattern").agg(F.avg("p").alias("confidence"), F.count("*").alias("n")),
+        patterns = staged(score.groupBy("pattern").agg(F.avg("p").alias("confidence"), F.count("*").alias("n"), most.alias("most"))
+                          .select("pattern", "confidence", "n", F.when(F.col("most.all") > 0, F.col("most.kind")).alias("found_kind")),
                           "patterns")
         values = salted_lookup(edges, patterns, ["pattern"], F.col("value")).groupBy("value").agg(
-            F.max(F.when(F.col("n") >= support, F.col("confidence"))).alias("from_patterns"))
-        score = edges.join(values, "value").select("pattern", "value", F.when(
-            F.col("kind").isNotNull(), 1.0).otherwise(F.coalesce("from_patterns", F.lit(0.0))).alias("p"))
-    kinds = edges.where("kind IS NOT NULL").groupBy("pattern", "kind").count().groupBy("pattern").agg(
-        F.max_by("kind", F.struct("count", "kind")).alias("found_kind"))
-    return patterns.where((F.col("n") >= support) & (F.col("confidence") >= least)).join(kinds, "pattern").select(
-        "pattern", "found_kind")
+            F.max(F.when(F.col("n") >= support, F.struct("confidence", "found_kind"))).alias("best"))
+        score = edges.join(values, "value").select(
+            "pattern", "value", F.col("kind").alias("seed"), F.coalesce("kind", "best.found_kind").alias("kind"),
+            F.when(F.col("kind").isNotNull(), 1.0).otherwise(F.coalesce("best.confidence", F.lit(0.0))).alias("p"))
+    return patterns.where((F.col("n") >= support) & (F.col("confidence") >= least)).select("pattern", "found_kind")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -28,3 +28,12 @@ def test_context_reveals_identifiers_without_a_format(spark):
     assert len(found) == len(rows)
     assert (50, [(4, 9, 15)]) in found
     assert (51, []) in found and (52, []) in found and (52, [(0, 0, 14)]) in found and (None, [(2, 0, 19)]) in found
+
+
+def test_patterns_without_seeds_take_the_kind_of_shared_strings(spark):
+    # Made-up identifiers: "key =" introduces no known one, only strings that "token =" introduces too.
+    secret = pd.KINDS.index("secret")
+    seen = [("token =", f"known{i}", secret) for i in range(95)] + [("token =", f"short{i}", None) for i in range(5)]
+    seen += [("key =", f"short{i}", None) for i in range(5)] + [("page =", f"other{i}", None) for i in range(9)]
+    found = pd.confident_patterns(spark.createDataFrame(seen, "pattern string, value string, kind int"))
+    assert {tuple(r) for r in found.collect()} == {("token =", secret), ("key =", secret)}
