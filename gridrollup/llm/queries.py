@@ -19,6 +19,7 @@ from gridrollup.llm import (
     licenses,
     line_dedup,
     packing,
+    periodic_runs,
     personal_data,
     quality,
     warc,
@@ -96,3 +97,21 @@ def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in documents, with the family a trained classifier gives them."""
     docs = corpus_table(spark, data_dir, "documents")
     return licenses.LicenceClassifier(docs).scan(docs)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document of ``docs``: its periodic runs of four periods or more, and the text without their repeats.
+
+    The run with the most periods is given in full; ``runs_sha256`` covers all.
+    """
+    found = periodic_runs.find_runs(docs, periods=4, words=6)
+    most = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"] / r["period"]).alias("periods"), r["start"].alias("start"), r["period"].alias("period"),
+        r["length"].alias("length"))))
+    thousandfold = 1000 * F.col("most.length")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(
+        ",", *(r[c].cast("string") for c in ("start", "length", "period"))), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        ((thousandfold - thousandfold % F.col("most.period")) / F.col("most.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
