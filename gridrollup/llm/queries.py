@@ -18,6 +18,7 @@ from gridrollup.llm import (
     jaccard_join,
     licenses,
     line_dedup,
+    manifest,
     packing,
     periodic_runs,
     personal_data,
@@ -115,3 +116,19 @@ def run_digests(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
         ((thousandfold - thousandfold % F.col("most.period")) / F.col("most.period")).cast("long").alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+RECORD = ("doc_id", "source", "lang", "n_chars", "text")
+
+
+def manifest_checks(docs: DataFrame) -> DataFrame:
+    """Per document: its place in the corpus manifest, and whether its copy in column ``received`` is the same.
+
+    ``received`` is a record with the document's columns.
+    """
+    leaves = docs.select("doc_id", "lang", manifest.record_digest([F.col(c) for c in RECORD]).alias("leaf"),
+                         manifest.record_digest([F.col("received")[c] for c in RECORD]).alias("received_leaf"))
+    proven = manifest.build_manifest(leaves, tree="lang", order="doc_id", fanout=2)
+    folded = manifest.folded_root(F.col("received_leaf"), F.col("siblings"))
+    return proven.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("siblings")).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
