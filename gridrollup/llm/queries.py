@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridrollup.llm import (
+    class_model,
     decontamination,
     html_text,
     jaccard_join,
@@ -132,3 +133,9 @@ def manifest_checks(docs: DataFrame) -> DataFrame:
     folded = manifest.folded_root(F.col("received_leaf"), F.col("siblings"))
     return proven.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("siblings")).alias("proof_sha256"),
                          folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its probability in a class-based and in a unigram model, with one in seven documents held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return class_model.score_documents(corpus_table(spark, data_dir, "documents"), held_out)
