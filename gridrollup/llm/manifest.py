@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridrollup.llm.common import staged, unused_name
+from gridrollup.llm.common import staged
 
 LEVELS_PER_SHUFFLE = 5
 SIBLINGS = "array<struct<before: string, after: string>>"
@@ -62,15 +62,15 @@ def _numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def _blocks(nodes: DataFrame, fanout: int) -> DataFrame:
-    """Parents some levels above ``nodes`` (_tree, _n, _place, node).
+    """Parents some levels above ``nodes`` (_tree, _n, _place, node, item).
 
-    ``under`` lists the nodes below each parent with their siblings up to it.
+    ``under`` lists the items of the nodes below each parent with their siblings up to it.
     A tree that has come down to one node stays as it is.
     """
     width = fanout ** LEVELS_PER_SHUFFLE
     level = nodes.select(
         "_tree", F.floor(F.col("_place") / width).alias("_block"), "_n", "_place", "node",
-        F.array(F.struct(F.col("_place").alias("place"), F.array().cast(SIBLINGS).alias("siblings"))).alias("under"),
+        F.array(F.struct("item", F.array().cast(SIBLINGS).alias("siblings"))).alias("under"),
     ).repartition("_tree", "_block")
     root = F.col("_n") == 1
 
@@ -82,7 +82,7 @@ def _blocks(nodes: DataFrame, fanout: int) -> DataFrame:
     def below(i: int) -> Column:
         siblings = siblings_of(i)
         moved = F.transform(F.col(f"_slot{i}.under"), lambda u: F.struct(
-            u["place"].alias("place"), F.when(root, u["siblings"]).otherwise(
+            u["item"].alias("item"), F.when(root, u["siblings"]).otherwise(
                 F.concat(u["siblings"], F.array(siblings))).alias("siblings")))
         return F.coalesce(moved, F.array())
 
@@ -98,14 +98,19 @@ def _blocks(nodes: DataFrame, fanout: int) -> DataFrame:
 
 
 def _proofs(nodes: DataFrame, size: int, fanout: int) -> tuple[DataFrame, DataFrame]:
-    """Siblings up to the root for every node, and the root of every tree; ``size`` is the largest tree's."""
+    """Every item with its siblings up to the root, and the root of every tree; ``size`` is the largest tree's.
+
+    Items travel with their blocks, so only the siblings of whole blocks are joined to them.
+    """
     if size <= 1:
-        return (nodes.select("_tree", "_place", F.array().cast(SIBLINGS).alias("siblings"), F.col("node").alias("_root")),
+        return (nodes.select("_tree", "item", F.array().cast(SIBLINGS).alias("siblings"), F.col("node").alias("_root")),
                 nodes.select("_tree", F.col("node").alias("_root")))
     blocks = staged(_blocks(nodes, fanout), "manifest-level")
-    above, roots = _proofs(blocks.drop("under"), -(-size // fanout ** LEVELS_PER_SHUFFLE), fanout)
-    return (blocks.select("_tree", "_place", F.explode("under").alias("u")).join(above, ["_tree", "_place"])
-            .select("_tree", F.col("u.place").alias("_place"), F.concat("u.siblings", "siblings").alias("siblings"), "_root"), roots)
+    above, roots = _proofs(blocks.select("_tree", "_n", "_place", "node", F.col("_place").alias("item")),
+                           -(-size // fanout ** LEVELS_PER_SHUFFLE), fanout)
+    return (blocks.select("_tree", "_place", "under").join(above.withColumnRenamed("item", "_place"), ["_tree", "_place"])
+            .select("_tree", "siblings", "_root", F.explode("under").alias("u"))
+            .select("_tree", "u.item", F.concat("u.siblings", "siblings").alias("siblings"), "_root"), roots)
 
 
 def build_manifest(leaves: DataFrame, tree: str, order: str, fanout: int = 2) -> DataFrame:
@@ -118,21 +123,18 @@ def build_manifest(leaves: DataFrame, tree: str, order: str, fanout: int = 2) ->
     after the row's own.  Repeated rows are leaves of their own; an empty table
     has no root.  Other columns are kept.
     """
-    kept = unused_name(leaves, "_kept")
     named = leaves.select(F.coalesce(F.concat(F.lit("="), F.col(tree).cast("string")), F.lit("")).alias("_tree"),
-                          F.col(order).alias("_order"), F.col("leaf").alias("node"), F.struct(*leaves.columns).alias(kept))
+                          F.col(order).alias("_order"), F.col("leaf").alias("node"), F.struct(*leaves.columns).alias("item"))
     rows = staged(_numbered(named, ["_order", "node"]), "manifest-leaves")
 
     def largest(df: DataFrame) -> int:
         return df.agg(F.max("_n")).first()[0] or 0
 
-    proofs, subroots = _proofs(rows.select("_tree", "_n", "_place", "node"), largest(rows), fanout)
-    tops = staged(_numbered(subroots.select(F.lit("").alias("_tree"), F.col("_tree").alias("_of"), F.col("_root").alias("node")),
-                            ["_of"]), "manifest-trees")
-    top_proofs, _ = _proofs(tops.select("_tree", "_n", "_place", "node"), largest(tops), fanout)
-    to_root = tops.join(top_proofs, ["_tree", "_place"]).select(
-        F.col("_of").alias("_tree"), F.col("siblings").alias("_last"), F.col("_root").alias("root"))
-    proven = rows.join(proofs, ["_tree", "_place"]).join(to_root, "_tree")
+    proofs, subroots = _proofs(rows, largest(rows), fanout)
+    tops = staged(_numbered(subroots.select(F.lit("").alias("_tree"), F.col("_tree").alias("item"), F.col("_root").alias("node")),
+                            ["item"]), "manifest-trees")
+    to_root, _ = _proofs(tops, largest(tops), fanout)
+    to_root = to_root.select(F.col("item").alias("_tree"), F.col("siblings").alias("_last"), F.col("_root").alias("root"))
     names = [c for c in leaves.columns if c not in ("subroot", "root", "siblings")]
-    return proven.select(*(F.col(kept)[c].alias(c) for c in names), F.col("_root").alias("subroot"), "root",
-                         F.concat("siblings", "_last").alias("siblings"))
+    return proofs.join(to_root, "_tree").select(*(F.col("item")[c].alias(c) for c in names), F.col("_root").alias("subroot"), "root",
+                                                F.concat("siblings", "_last").alias("siblings"))
