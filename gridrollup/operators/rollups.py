@@ -56,10 +56,10 @@ def merge_partials(partials: DataFrame, keys: Iterable[str] = ("window_start", "
                  F.sum("samples").cast("long").alias("samples")))
 
 
-def partials_to_fact(partials: DataFrame) -> DataFrame:
+def partials_to_fact(partials: DataFrame, keys: Iterable[str] = ("window_start", "region_id")) -> DataFrame:
     """Fact rows from merged partials (means divided on read)."""
     return partials.select(
-        "window_start", "region_id",
+        *keys,
         (F.col("sum_megawatts") / F.col("samples")).alias("avg_megawatts"),
         F.col("max_megawatts").cast("float").alias("max_megawatts"),
         (F.col("sum_price_cad") / F.col("samples")).alias("avg_price_cad"),
@@ -88,3 +88,20 @@ def sum_by_key(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
     types = dict(rows.dtypes)
     sums = [F.sum(c).cast(types[c]).alias(c) for c in rows.columns if c not in keys]
     return rows.groupBy(*keys).agg(*sums)
+
+
+def rollup_levels_hourly(readings: DataFrame) -> DataFrame:
+    """Hourly fact measures at four levels: ``region_asset``, ``region``, ``asset`` and ``all``.
+
+    Names that a level doesn't group by are null.  Readings are first combined
+    per region and asset type; the higher levels merge those partials, so their
+    means are still means of readings.
+    """
+    partials = rollup_partials(readings, "hour", extra_keys=["asset_type"])
+    names = {"region_asset": ("region_id", "asset_type"), "region": ("region_id",), "asset": ("asset_type",), "all": ()}
+    levels = F.array(*(F.struct(F.lit(level).alias("level"), *(
+        (F.col(c) if c in kept else F.lit(None).cast("string")).alias(c) for c in ("region_id", "asset_type")))
+        for level, kept in names.items()))
+    measures = [c for c in partials.columns if c not in ("region_id", "asset_type")]
+    keys = ("window_start", "level", "region_id", "asset_type")
+    return partials_to_fact(merge_partials(partials.select(*measures, F.inline(levels)), keys), keys)

@@ -15,14 +15,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridrollup.plans.facts import DEFAULT_LOOKBACK, PRIOR_TABLE
 from gridrollup.plans.inputs import open_inputs
-from gridrollup.schemas import FACT, FACT_COLUMNS
+from gridrollup.schemas import FACT, FACT_COLUMNS, READINGS_INPUT
 from gridrollup.session import work_dir
 from gridrollup.sources.tables import FACT_STORED, read_stored, read_fact, scan_table, write_fact
 from gridrollup.sources.topic import read_topic, sent_slices
 from gridrollup.streaming.ingest import (
-    LatestReadingSink, LiveFactSink, MinutelySummarySink, RawSink, ReferenceMinutelySink, RefreshSink, RejectSink,
-    start_ingest, watermarked_minutely,
+    LatestReadingSink, LiveFactSink, MinutelySummarySink, QuantileFactSink, RawSink, ReferenceMinutelySink, RefreshSink,
+    RejectSink, start_ingest, watermarked_minutely,
 )
+from gridrollup.streaming.episodes import SilenceSink, SpikeSink
+from gridrollup.streaming.matching import FeedMatch, start_match
 
 FEED_SLICES = 4
 
@@ -146,3 +148,47 @@ def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = LatestReadingSink(f"{root}/latest_readings")
     ingest_topic(spark, data_dir, [latest], root)
     return latest.read(spark)
+
+
+def quantile_fact_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 95th percentile of output and price per hour and region, kept current by the stream."""
+    root = _root(spark, "stream-quantiles")
+    fact = QuantileFactSink(f"{root}/quantiles")
+    ingest_topic(spark, data_dir, [fact], root)
+    return fact.read(spark)
+
+
+def live_silence_alarms(spark: SparkSession, data_dir: str, limit_seconds: int = 3600) -> DataFrame:
+    """Alarms for every region and asset type from which no message came for too long."""
+    root = _root(spark, "stream-silences")
+    alarms = SilenceSink(f"{root}/arrivals", limit_seconds)
+    ingest_topic(spark, data_dir, [alarms], root)
+    return alarms.read(spark)
+
+
+def price_spike_episodes(spark: SparkSession, data_dir: str, price: float = 180.0, gap_seconds: int = 1800) -> DataFrame:
+    """Episodes of price spikes per region, kept current by the stream."""
+    root = _root(spark, "stream-spikes")
+    episodes = SpikeSink(f"{root}/episodes", price, gap_seconds)
+    ingest_topic(spark, data_dir, [episodes], root)
+    return episodes.read(spark)
+
+
+def feed_match_stream(spark: SparkSession, data_dir: str, seconds: int = 60, slices: int = FEED_SLICES) -> DataFrame:
+    """Live readings with the number of batch readings that confirm them, while both feeds arrive.
+
+    The archived topic is replayed by send time, the batch readings by load.
+    """
+    root = _root(spark, "stream-match")
+    match = FeedMatch(root, seconds)
+    messages, readings = scan_table(spark, data_dir, "grid_messages"), scan_table(spark, data_dir, "grid_readings")
+    topic, loads = f"{root}/topic-feed", f"{root}/load-feed"
+    low, high = readings.agg(F.min("load_id"), F.max("load_id")).first()
+    step = ((high or 0) - (low or 0)) // slices + 1
+    for i, records in enumerate(list(sent_slices(messages, slices)) or [messages] * slices):
+        records.write.mode("append").parquet(topic)
+        first = (low or 0) + i * step
+        readings.filter(F.col("load_id").between(first, first + step - 1)).write.mode("append").parquet(loads)
+        start_match(read_topic(spark, topic), spark.readStream.schema(READINGS_INPUT).parquet(loads),
+                    match, f"{root}/_checkpoint").awaitTermination()
+    return match.read(spark)

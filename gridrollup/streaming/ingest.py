@@ -18,12 +18,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from gridrollup.functions.buckets import bucket_start
 from gridrollup.functions.messages import decode_messages
 from gridrollup.operators.rollups import (
     merge_partials, partials_to_fact, rollup_partials, sum_by_key,
@@ -53,6 +55,10 @@ def rejected_rows(decoded: DataFrame) -> DataFrame:
 class BatchSink:
     """Writes one table from each decoded micro-batch; must be replay-safe."""
 
+    def receive(self, spark: SparkSession, records: DataFrame, decoded: DataFrame, batch_id: int) -> None:
+        """Take a micro-batch; most sinks need its decoded lines only."""
+        self.write(spark, decoded, batch_id)
+
     def write(self, spark: SparkSession, decoded: DataFrame, batch_id: int) -> None:
         raise NotImplementedError
 
@@ -61,6 +67,26 @@ def _tag(df: DataFrame, batch_id: int) -> DataFrame:
     return df.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
 
 
+@dataclass
+class VersionedTable:
+    """A small table of which every micro-batch writes a whole new version.
+
+    A batch makes its version from the one before it, so a replayed batch
+    writes the same version again.  Versions are found by folder listing.
+    """
+    path: str
+    schema: T.StructType | str
+
+    def read(self, spark: SparkSession, below: int | None = None) -> DataFrame:
+        """The newest version, or the newest of the batches before ``below``."""
+        versions = [int(v) for v in partition_values(spark, self.path, BATCH_COL)]
+        newest = max((v for v in versions if below is None or v < below), default=-1)
+        return read_stored(spark, f"{self.path}/{BATCH_COL}={newest}", self.schema)
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        overwrite_partitions(_tag(df, batch_id), self.path, [BATCH_COL])
+
+
 @dataclass
 class RawSink(BatchSink):
     """Accepted readings into the month-partitioned raw stream table.
@@ -126,8 +152,7 @@ DATED_PARTIALS = T.StructType([*PARTIALS.fields, T.StructField(FACT_PARTITION, T
 LATEST_ORDER = ("recorded_at", "sent_at", "topic", "topic_partition", "msg_offset", "line_no", "megawatts", "pool_price_cad")
 LATEST = (
     "region_id string, asset_type string, latest struct<recorded_at: timestamp, sent_at: timestamp, topic: string, "
-    "topic_partition: int, msg_offset: bigint, line_no: int, megawatts: float, pool_price_cad: float>, "
-    f"{BATCH_COL} bigint")
+    "topic_partition: int, msg_offset: bigint, line_no: int, megawatts: float, pool_price_cad: float>")
 BATCH_MEANS = T.StructType([*PARTIALS.fields[:2], T.StructField("avg_megawatts", T.DoubleType()),
                             T.StructField("total_samples", T.LongType())])
 
@@ -148,10 +173,17 @@ class ConsolidatedPartials:
     """
     path: str
     grain: str
+    stored_schema: ClassVar[T.StructType] = DATED_PARTIALS
+
+    def partials(self, accepted: DataFrame) -> DataFrame:
+        return rollup_partials(accepted, self.grain)
+
+    def merge(self, partials: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return merge_partials(partials, keys)
 
     def merge_batch(self, spark: SparkSession, accepted: DataFrame, batch_id: int) -> list:
         """Merge one batch; returns the bucket dates it touched."""
-        fresh = (rollup_partials(accepted, self.grain)
+        fresh = (self.partials(accepted)
                  .withColumn(FACT_PARTITION, F.to_date("window_start"))).persist()
         try:
             dates = [r[0] for r in fresh.select(FACT_PARTITION).distinct().collect()]
@@ -168,7 +200,7 @@ class ConsolidatedPartials:
                 parts = fresh.filter(F.col(FACT_PARTITION).isin(todo))
                 if stored is not None:
                     parts = parts.unionByName(stored.filter(F.col(FACT_PARTITION).isin(todo)).drop(THROUGH_COL))
-                merged = merge_partials(parts, (FACT_PARTITION, "window_start", "region_id"))
+                merged = self.merge(parts, (FACT_PARTITION, "window_start", "region_id"))
                 overwrite_partitions(merged.withColumn(THROUGH_COL, F.lit(batch_id).cast("long"))
                                      .repartition(FACT_PARTITION), self.path, [FACT_PARTITION])
             return dates
@@ -176,10 +208,53 @@ class ConsolidatedPartials:
             fresh.unpersist()
 
     def read(self, spark: SparkSession, dates: list | None = None) -> DataFrame:
-        df = read_stored(spark, self.path, DATED_PARTIALS)
+        df = read_stored(spark, self.path, self.stored_schema)
         return df if dates is None else df.filter(F.col(FACT_PARTITION).isin(dates))
 
 
+QUANTILE_PARTIALS = T.StructType([
+    *PARTIALS.fields[:2], T.StructField("samples", T.LongType()), T.StructField("megawatts", T.BinaryType()),
+    T.StructField("pool_price_cad", T.BinaryType()), T.StructField(FACT_PARTITION, T.DateType())])
+
+
+@dataclass
+class QuantilePartials(ConsolidatedPartials):
+    """Counts and mergeable quantile sketches per bucket and region.
+
+    A sketch of ``size`` holds that many values exactly; beyond, ranks are off
+    by about 2 / ``size`` of all values.
+    """
+    size: int = 2000
+    stored_schema: ClassVar[T.StructType] = QUANTILE_PARTIALS
+
+    def _sketches(self, function: str) -> list[Column]:
+        return [F.call_function(function, F.col(c), F.lit(self.size)).alias(c) for c in ("megawatts", "pool_price_cad")]
+
+    def partials(self, accepted):
+        return (accepted.groupBy(bucket_start("recorded_at", self.grain).alias("window_start"), "region_id")
+                .agg(F.count(F.lit(1)).alias("samples"), *self._sketches("kll_sketch_agg_float")))
+
+    def merge(self, partials, keys):
+        return partials.groupBy(*keys).agg(F.sum("samples").alias("samples"), *self._sketches("kll_merge_agg_float"))
+
+
+@dataclass
+class QuantileFactSink(BatchSink):
+    """Median and 95th percentile of output and price per hour and region, whatever the batch split."""
+    path: str
+
+    def write(self, spark, decoded, batch_id):
+        QuantilePartials(self.path, "hour").merge_batch(spark, accepted_readings(decoded), batch_id)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        def quantile(measure: str, q: float) -> Column:
+            return F.call_function("kll_sketch_get_quantile_float", F.col(measure), F.lit(q))
+        return QuantilePartials(self.path, "hour").read(spark).select(
+            "window_start", "region_id", F.col("samples").alias("total_samples"),
+            quantile("megawatts", 0.5).alias("p50_megawatts"), quantile("megawatts", 0.95).alias("p95_megawatts"),
+            quantile("pool_price_cad", 0.5).alias("p50_price_cad"), quantile("pool_price_cad", 0.95).alias("p95_price_cad"))
+
+
 @dataclass
 class MinutelySummarySink(BatchSink):
     """Mean megawatts and sample count per minute and region from consolidated
@@ -263,7 +338,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, sinks: S
             if bad:
                 raise RejectedLines(f"batch {batch_id} holds a line rejected as {bad[0]['reject_reason']}")
         for sink in sinks:
-            sink.write(spark, decoded, batch_id)
+            sink.receive(spark, batch, decoded, batch_id)
     finally:
         decoded.unpersist()
 
@@ -291,28 +366,19 @@ def start_ingest(records: DataFrame, sinks: Sequence[BatchSink], checkpoint: str
 class LatestReadingSink(BatchSink):
     """The newest reading per region and asset type.
 
-    Equal times are settled by the later message.  Every batch writes a whole
-    new version of the small table, made from the version before it, so a
-    replayed batch writes the same version again.
+    Equal times are settled by the later message.
     """
     path: str
 
-    def _version(self, spark: SparkSession, below: int | None = None) -> DataFrame:
-        stored = read_stored(spark, self.path, LATEST)
-        if below is not None:
-            stored = stored.filter(F.col(BATCH_COL) < below)
-        newest = stored.agg(F.max(BATCH_COL)).first()[0]
-        return stored.filter(F.col(BATCH_COL) == newest).drop(BATCH_COL)
-
     def write(self, spark, decoded, batch_id):
+        table = VersionedTable(self.path, LATEST)
         fresh = (decoded.filter(F.col("reject_reason").isNull())
                  .select("region_id", "asset_type", F.struct(*LATEST_ORDER).alias("latest")))
-        both = fresh.unionByName(self._version(spark, below=batch_id))
-        merged = both.groupBy("region_id", "asset_type").agg(F.max("latest").alias("latest"))
-        overwrite_partitions(_tag(merged, batch_id), self.path, [BATCH_COL])
+        both = fresh.unionByName(table.read(spark, below=batch_id))
+        table.write(both.groupBy("region_id", "asset_type").agg(F.max("latest").alias("latest")), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._version(spark).select("region_id", "asset_type", *(
+        return VersionedTable(self.path, LATEST).read(spark).select("region_id", "asset_type", *(
             f"latest.{c}" for c in ("recorded_at", "megawatts", "pool_price_cad", "sent_at")))
 
 

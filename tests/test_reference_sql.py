@@ -6,14 +6,14 @@ import os
 import duckdb
 import pytest
 
-from gridrollup.plans import batch, facts, messages, streams
+from gridrollup.plans import batch, facts, messages, series, streams
 from gridrollup.plans.reference_sql import reference_sql
 
 TABLES = ("grid_readings", "grid_messages", "fact_hourly_prior", "fact_minutely_prior", "refresh_runs")
 # Jobs that replay many runs or run a stream are checked on the smallest scale only.
 SLOW = {"refresh_hourly_runs", "refresh_minutely_runs", "stream_ingest_raw", "stream_rejects",
         "stream_minutely_summary", "stream_hourly_fact_live", "stream_minutely_fact_live"}
-JOBS = {name: getattr(mod, name) for mod in (batch, facts, messages, streams)
+JOBS = {name: getattr(mod, name) for mod in (batch, facts, messages, series, streams)
         for name in reference_sql() if hasattr(mod, name)}
 
 
