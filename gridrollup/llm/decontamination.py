@@ -16,7 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"\w+")
+from gridrollup.llm.common import staged
+
+# Scripts without spaces between words: Thai to Burmese, Khmer, kana and Chinese characters.
+UNSPACED = "\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\U00020000-\U0003FFFF"
+WORD = re.compile(rf"[^\W{UNSPACED}]+|(?=\w)[{UNSPACED}]")
 # Items are searched in blocks of about this many characters: each block is
 # small enough to be sent to every task.
 BLOCK_CHARS = 20_000_000
@@ -24,7 +28,7 @@ MATCHES = "doc_id bigint, item_id bigint, distance int, item_words int, first_wo
 
 
 def normalized_words(text: str | None) -> list[str]:
-    """Words without case and punctuation."""
+    """Words without case and punctuation; in scripts without spaces every character is one."""
     return WORD.findall((text or "").lower())
 
 
@@ -60,7 +64,7 @@ class ItemSearch:
         found: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
             words = normalized_words(text)
-            if len(words) < min_words:
+            if len(words) < max(min_words, 1):
                 continue
             budget = int(len(words) * max_edits)
             cuts = [len(words) * i // (budget + 1) for i in range(budget + 2)]
@@ -98,14 +102,15 @@ class ItemSearch:
         return [(self.items[i][0], d, len(self.items[i][1]), first, last) for i, (d, first, last) in best.items()]
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, max_edits: float = 0.2, min_words: int = 5) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, max_edits: float = 0.2, min_words: int = 1) -> DataFrame:
     """Benchmark items (item_id, text) contained in documents (doc_id, text).
 
     Returns one row per document and item found: doc_id, item_id, distance (word
     edits, at most ``max_edits`` of the item's words), item_words, and the first
     and last word of the closest passage.  Case and punctuation don't count.
-    Items of fewer than ``min_words`` words, nulls among them, name no passage
-    and are not searched.
+    Items without words, nulls among them, and those of fewer than
+    ``min_words`` are not searched.  A null text contains none, and documents
+    that are repeated rows each give their matches.
     """
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = size // BLOCK_CHARS + 1
@@ -126,11 +131,17 @@ def find_leaks(docs: DataFrame, items: DataFrame, max_edits: float = 0.2, min_wo
                         names=[f.split()[0] for f in MATCHES.split(", ")])
 
         matches = docs.select("doc_id", "text").mapInArrow(search, MATCHES)
+        if blocks > 1:  # search now, so that the driver holds the items of one block only
+            matches = staged(matches, "leaks")
         found = matches if found is None else found.union(matches)
     return found
 
 
-def without_leaks(docs: DataFrame, items: DataFrame, **limits: float) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item."""
-    leaked = find_leaks(docs, items, **limits).select(F.col("doc_id").alias("_leaked")).distinct()
+def without_leaks(docs: DataFrame, items: DataFrame, max_edits: float = 0.2, min_words: int = 4) -> DataFrame:
+    """``docs`` without the documents that contain a benchmark item.
+
+    Items of fewer than ``min_words`` words are left out here: a text can hold
+    such a phrase without having the item from the benchmark.
+    """
+    leaked = find_leaks(docs, items, max_edits, min_words).select(F.col("doc_id").alias("_leaked")).distinct()
     return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["_leaked"]), "left_anti")

@@ -51,3 +51,23 @@ def test_finds_edited_items_and_nothing_else(spark):
 def test_no_items(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id bigint, text string")
     assert dc.find_leaks(docs, spark.createDataFrame([], "item_id bigint, text string")).count() == 0
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    clause = "北京是中华人民共和国的首都也是全国政治文化中心"
+    items = [(1, "What is 2+2?"), (2, clause), (3, "Paris"), (4, "?!"), (5, "ไทยแลนด์")]
+    docs = [(1, "Q: what is 2 + 2", "x", 0), (2, f"据说{clause.replace('全国', '我国')}。", "x", 0), (3, "To Paris, by train", "x", 0),
+            (4, "?! no item", "x", 0), (5, "ประเทศไทยแลนด์นี้", "x", 0), (5, "ประเทศไทยแลนด์นี้", "x", 0), (6, "word " * 300_000 + "paris", "x", 0)]
+    tables = (spark.createDataFrame(docs, "doc_id bigint, text string, item_id string, distance int"),
+              spark.createDataFrame(items, "item_id bigint, text string"))
+    found = sorted((r.doc_id, r.item_id, r.distance) for r in dc.find_leaks(*tables).collect())
+    assert found == [(1, 1, 0), (2, 2, 1), (3, 3, 0), (5, 5, 0), (5, 5, 0), (6, 3, 0)]
+    assert sorted(r.doc_id for r in dc.without_leaks(*tables).collect()) == [3, 4, 6]
+
+
+def test_blocks_of_items_give_the_same(spark, monkeypatch):
+    items = spark.createDataFrame([(i, f"item number {i} of the benchmark") for i in range(20)], "item_id bigint, text string")
+    docs = spark.createDataFrame([(i, f"x item number {i} of the benchmark y") for i in range(0, 40, 3)], "doc_id bigint, text string")
+    whole = sorted(map(tuple, dc.find_leaks(docs, items, max_edits=0).collect()))
+    monkeypatch.setattr(dc, "BLOCK_CHARS", 100)
+    assert sorted(map(tuple, dc.find_leaks(docs, items, max_edits=0).collect())) == whole and len(whole) == 7
