@@ -1,7 +1,8 @@
 """Personal data in texts: fixed formats, and identifiers found by their context.
 
 Fixed formats (e-mail, IP address, payment card, phone number) and long random
-secrets are the seeds.  The label before a seed ("token =") forms a pattern.  Patterns and
+secrets are the seeds.  What introduces a seed forms a pattern: a label with its
+sign ("token =") or the two words before it ("passport no.").  Patterns and
 the strings they introduce make a graph, on which confidence travels back and
 forth: a pattern is as good as the share of known identifiers it introduces,
 and a string as good as the patterns that introduce it.  Strings introduced by
@@ -27,10 +28,11 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-# A string that may be an identifier: six or more characters, one a digit;
-# and the label before it: a word and a sign such as "=".
+# A string that may be an identifier: six or more characters, one a digit.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{6,}")
-LABEL = re.compile(r"""([^\W\d_]+)[\s"'(]*([=:#])[\s"'(]*$""")
+SIGNS = "=:#"
+# Characters between a string and what introduces it.
+GAP = frozenset("\"'( \t\n\r\x0b\x0c\xa0")
 SECRET = re.compile(r"(?=.*[0-9].*[0-9].*[0-9])(?=.*[A-Za-z].*[A-Za-z].*[A-Za-z])[A-Za-z0-9_-]{24,}")
 SPAN = T.StructType([T.StructField("kind", T.IntegerType()), T.StructField("start", T.IntegerType()),
                      T.StructField("end", T.IntegerType())])
@@ -70,6 +72,39 @@ def known_formats(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans, key=lambda s: (s[1], s[0]))
 
 
+def context_before(text: str, at: int) -> str | None:
+    """What introduces a string at ``at``: a label with its sign ("token ="), or the two words before it.
+
+    However far the words are, only the gap before the string is read.
+    """
+    def gap(end: int) -> int:
+        while end and text[end - 1] in GAP:
+            end -= 1
+        return end
+
+    def word(end: int) -> int:
+        while end and text[end - 1] not in GAP and text[end - 1] not in SIGNS:
+            end -= 1
+        return end
+
+    end = gap(at)
+    sign = text[end - 1] if end and text[end - 1] in SIGNS else ""
+    if sign:
+        start = end = gap(end - 1)
+        while start and text[start - 1].isalpha():
+            start -= 1
+        return f"{text[start:end].lower()} {sign}" if start < end else None
+    if end == at:  # the string is the rest of a longer one
+        return None
+    start = word(end)
+    before = gap(start)
+    first = word(before)
+    words = text[first:before], text[start:end]
+    if not all(any(c.isalpha() for c in w) for w in words) or any(c.isdigit() for w in words for c in w):
+        return None
+    return " ".join(words).lower()
+
+
 def mentions(text: str, known: list[tuple[int, int, int]]) -> list[tuple[str, str, int | None, int, int]]:
     """Identifier-like strings with the pattern before them: pattern, string, seed kind, start, end."""
     found = []
@@ -77,9 +112,9 @@ def mentions(text: str, known: list[tuple[int, int, int]]) -> list[tuple[str, st
     inside = [bisect(known, m[1], key=lambda s: s[1]) for m in others]
     others = [m for m, i in zip(others, inside, strict=True) if not i or known[i - 1][2] <= m[1]]
     for kind, start, end in known + others:
-        before = LABEL.search(text[max(0, start - 40):start])
-        if before:
-            found.append((f"{before[1].lower()} {before[2]}", text[start:end], kind, start, end))
+        pattern = context_before(text, start)
+        if pattern:
+            found.append((pattern, text[start:end], kind, start, end))
     return found
 
 

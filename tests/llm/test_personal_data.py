@@ -37,3 +37,25 @@ def test_patterns_without_seeds_take_the_kind_of_shared_strings(spark):
     seen += [("key =", f"short{i}", None) for i in range(5)] + [("page =", f"other{i}", None) for i in range(9)]
     found = pd.confident_patterns(spark.createDataFrame(seen, "pattern string, value string, kind int"))
     assert {tuple(r) for r in found.collect()} == {("token =", secret), ("key =", secret)}
+
+
+def test_what_introduces_a_string_is_read_however_far_it_is():
+    assert pd.context_before("key =" + " " * 45 + "abc123def", 50) == "key ="
+    text = f"My {'label' * 20}: abc123"
+    assert pd.context_before(text, text.index("abc123")) == f"{'label' * 20} :"
+    assert pd.context_before("his passport no. X123456", 17) == "passport no."
+    assert pd.context_before("alone X123456", 6) is None
+    long = "abc123." * 200_000
+    assert len(pd.mentions(long, [])) == 0
+
+
+def test_phrases_that_introduce_identifiers_are_learned(spark):
+    """All identifiers are made up.  One phrase stands before known secrets and badge numbers, one before chapters."""
+    rng = random.Random(8)
+    secrets = ["".join(rng.choices("abcdef", k=18)) + "".join(rng.choices("0123456789", k=10)) for _ in range(27)]
+    badges = [f"KX{rng.randrange(10 ** 6, 10 ** 7)}" for _ in range(6)]
+    texts = [f"Please note his badge code {s} today" for s in secrets + badges] + [f"as told in part{i}0000 of it" for i in range(30)]
+    docs = spark.createDataFrame(list(enumerate([*texts, None, ""])), "doc_id bigint, text string")
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans] for r in pd.find_personal_data(docs).collect() if r.spans}
+    assert found == {i: [s] for i, s in enumerate(secrets + badges)}
+    assert pd.find_personal_data(docs.limit(0)).count() == 0
