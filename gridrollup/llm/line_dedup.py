@@ -28,6 +28,10 @@ COUNTS = "shard int, key binary, n bigint"
 FILTERS = "shard int, filter binary"
 
 
+# Lines whose filter and counts may pass through one task.
+LINES_PER_SHARD = 2_000_000
+
+
 def line_key(line: str) -> bytes | None:
     """16-byte key of a line: ends stripped, A-Z in lower case; None when blank."""
     text = line.encode().strip(_STRIPPED).lower()
@@ -44,7 +48,7 @@ def _document_keys(docs: DataFrame, shards: int) -> DataFrame:
                 own = {k for line in (text.as_py() or "").split("\n") if (k := line_key(line))}
                 ids += [doc_id] * len(own)
                 found += own
-            shard = [k[15] % shards for k in found]
+            shard = [int.from_bytes(k[12:]) % shards for k in found]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(shard, pa.int32()), pa.array(found, pa.binary())],
                 names=["doc_id", "shard", "key"])
@@ -52,12 +56,20 @@ def _document_keys(docs: DataFrame, shards: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(keys, "doc_id bigint, shard int, key binary")
 
 
+def shards_for(docs: DataFrame) -> int:
+    """Shards for an index of ``docs``: one per ``LINES_PER_SHARD`` lines, 64 at least."""
+    breaks = F.octet_length("text") - F.octet_length(F.translate("text", "\n", ""))
+    lines = docs.agg(F.sum(breaks) + F.count("*")).first()[0] or 0
+    return max(64, lines // LINES_PER_SHARD)
+
+
 class LineIndex:
     """Lines found in at least ``min_documents`` documents, kept up to date.
 
     ``path`` is a new folder on shared storage.  Each change writes its own
     sub-folders and takes effect when both are complete, so a failed change
-    leaves the index as it was.  Every row of a table counts as one document,
+    leaves the index as it was.  Lines are spread over ``shards``, which limit
+    the tasks that work at once: take them from :func:`shards_for`.  Every row of a table counts as one document,
     also when rows repeat.
     """
 

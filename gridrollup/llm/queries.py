@@ -47,7 +47,7 @@ def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its lines, those dropped because ten documents share them, and the rest's digest."""
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    index = line_dedup.LineIndex(spark, min_documents=10)
+    index = line_dedup.LineIndex(spark, min_documents=10, shards=line_dedup.shards_for(docs))
     index.insert(docs)
     return index.clean(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 

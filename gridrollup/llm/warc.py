@@ -22,6 +22,7 @@ from gridrollup.llm.common import salted_lookup
 # Pages per archive file: readers load one file at a time.
 PAGES_PER_ARCHIVE = 2000
 END_OF_RECORD = "\r\n\r\n"
+ENDING = ".warc.gz"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_FIELDS = ("page_id bigint, url string, record_type string, payload_digest string, "
                  "payload_bytes bigint, refers_to bigint, payload binary")
@@ -56,9 +57,10 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = 1000) -> DataFrame:
 
 
 def write_archives(pages: DataFrame, path: str, date: str, min_bytes: int = 1000) -> None:
-    """Write one record per page to gzipped WARC files in the new folder ``path``.
+    """Write one record per page to WARC files in the new folder ``path``.
 
-    ``date`` (ISO, UTC) is stamped on every record.
+    ``date`` (ISO, UTC) is stamped on every record.  Each record is a gzip
+    member of its own, so that readers can start at any of them.
     """
     url = F.regexp_replace("url", r"[\x00-\x20]", "%20")
     revisit = F.col("refers_to").isNotNull()
@@ -76,10 +78,35 @@ def write_archives(pages: DataFrame, path: str, date: str, min_bytes: int = 1000
         "WARC-Profile": F.when(revisit, REVISIT_PROFILE),
         "Content-Type": F.lit("application/http; msgtype=response"),
         "Content-Length": (F.octet_length("_http") + F.octet_length("_payload")).cast("string"),
-    }), F.lit("\r\n"), "_http", "_payload")
-    (resolve_revisits(pages, min_bytes).withColumn("_http", http).withColumn("_payload", payload)
-     .select(record.alias("value")).write.option("lineSep", END_OF_RECORD).option("compression", "gzip")
-     .option("maxRecordsPerFile", PAGES_PER_ARCHIVE).text(path))
+    }), F.lit("\r\n"), "_http", "_payload", F.lit(END_OF_RECORD))
+    records = resolve_revisits(pages, min_bytes).withColumn("_http", http).withColumn("_payload", payload).select(
+        record.cast("binary").alias("value"))
+    # Spark ends every row with a separator, so the closing zero of each member is left to it.
+    (records.mapInArrow(_members, "value binary").select(F.col("value").cast("string"))
+     .write.option("lineSep", "\0").option("compression", "none").option("maxRecordsPerFile", PAGES_PER_ARCHIVE).text(path))
+    _name_archives(pages.sparkSession, path)
+
+
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every record as a gzip member without its last byte.
+
+    That byte is the highest of the record's size, and zero below 16 MB; a
+    larger record is followed by an empty member, which ends with a zero too.
+    """
+    for batch in batches:
+        members = [gzip.compress(record.as_py(), compresslevel=6, mtime=0) for record in batch.column(0)]
+        members = [m if m.endswith(b"\0") else m + gzip.compress(b"", mtime=0) for m in members]
+        yield pa.RecordBatch.from_arrays([pa.array([m[:-1] for m in members], pa.binary())], names=["value"])
+
+
+def _name_archives(spark: SparkSession, path: str) -> None:
+    """Give the files of a new folder the ending that readers of archives expect."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in files.listStatus(folder):
+        name = status.getPath().getName()
+        if name.endswith(".txt"):
+            files.rename(status.getPath(), status.getPath().suffix(ENDING))
 
 
 def _fields(stream: io.BufferedIOBase) -> dict[str, str]:
@@ -133,5 +160,19 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types)], names=names)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{ENDING}").load(path)
     return files.select("content").mapInArrow(read, schema)
+
+
+def restore_payloads(records: DataFrame) -> DataFrame:
+    """``records`` of :func:`read_archives` in which every revisit has the payload of the response it refers to.
+
+    A revisit whose response is missing keeps a null payload.
+    """
+    names = records.columns
+    revisits = records.where("refers_to IS NOT NULL").drop("payload")
+    wanted = revisits.select(F.col("refers_to").alias("page_id"), "payload_digest").distinct()
+    originals = (records.where("refers_to IS NULL").join(wanted, ["page_id", "payload_digest"], "left_semi")
+                 .groupBy(F.col("page_id").alias("refers_to"), "payload_digest").agg(F.first("payload").alias("payload")))
+    restored = salted_lookup(revisits, originals, ["refers_to", "payload_digest"], F.col("page_id"))
+    return records.where("refers_to IS NULL").unionByName(restored.select(*names))

@@ -1,6 +1,7 @@
 """WARC archives read back, with payloads stored once."""
 
 import hashlib
+import zlib
 
 import pytest
 
@@ -22,6 +23,22 @@ def test_pages_survive_and_copies_become_revisits(spark):
         assert (r.payload_bytes, r.payload_digest) == (len(body), hashlib.sha1(body).hexdigest())
         assert (r.refers_to, r.record_type) == (refers, "revisit" if refers else "response")
         assert r.payload == (b"" if refers else body)
+    restored = {r.page_id: r.payload for r in warc.restore_payloads(warc.read_archives(spark, path)).collect()}
+    assert restored == {page_id: (html or "").encode() for page_id, _, html in rows}
+
+
+def test_every_record_is_a_gzip_member(spark):
+    rows = [(i, "u", text, 1) for i, text in enumerate(["a", "b" * 5000, "", "é" * 9_000_000])]
+    path = work_dir(spark, "test-archives")
+    warc.write_archives(spark.createDataFrame(rows, "page_id bigint, url string, html string, payload int").coalesce(1), path, "2024-01-01T00:00:00Z")
+    archive = b"".join(bytes(r.content) for r in spark.read.format("binaryFile").load(path).collect() if r.path.endswith(".warc.gz"))
+    records = []
+    while archive:
+        member = zlib.decompressobj(wbits=31)
+        records.append(member.decompress(archive))
+        archive = member.unused_data
+    assert [r[:8] for r in records if r] == [b"WARC/1.1"] * 4
+    assert all(r.endswith(b"\r\n\r\n") for r in records if r)
 
 
 def test_damage_is_noticed():
