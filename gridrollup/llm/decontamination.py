@@ -143,5 +143,6 @@ def without_leaks(docs: DataFrame, items: DataFrame, max_edits: float = 0.2, min
     Items of fewer than ``min_words`` words are left out here: a text can hold
     such a phrase without having the item from the benchmark.
     """
-    leaked = find_leaks(docs, items, max_edits, min_words).select(F.col("doc_id").alias("_leaked")).distinct()
+    # Stored, so that Spark knows their size: few ids are sent to the documents, not the documents to them.
+    leaked = staged(find_leaks(docs, items, max_edits, min_words).select(F.col("doc_id").alias("_leaked")).distinct(), "leaked")
     return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["_leaked"]), "left_anti")

@@ -189,5 +189,7 @@ def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
 
     Rows without doc_id or without words stay.
     """
-    others = link_documents(docs, size, percent).where("doc_id != component_id").select(F.col("doc_id").alias("_copy_id"))
+    # Stored, so that Spark knows their size: few ids are sent to the documents, not the documents to them.
+    others = staged(link_documents(docs, size, percent).where("doc_id != component_id")
+                    .select(F.col("doc_id").alias("_copy_id")), "copies")
     return docs.join(others, docs["doc_id"] == others["_copy_id"], "left_anti")
