@@ -4,10 +4,15 @@ Jaccard distance is a metric, but nearly all documents of a corpus lie at
 distance 1 from each other, where document pivots tell nothing apart.  So the
 first pivots are single shingles: two linked documents must share one of their
 rarest shingles, and a document belongs to the region of each of those.
-Regions that overlap are joined as one.  Inside a region documents are the
+Regions that overlap are joined as one while the whole fits one task; otherwise
+they stay apart, if that is less to compare.  Inside a region documents are the
 pivots: by the triangle inequality only documents at similar distances from
-every pivot are compared.  Large regions are first cut into blocks, and each
-pair of blocks is joined by itself.
+every pivot are compared.
+
+A region too large for one task is cut into blocks, which all hold the same few
+central documents, so that a large group of near copies is found as one without
+comparing its blocks.  Only what stays outside the region's largest group then
+meets the other blocks.
 """
 
 from __future__ import annotations
@@ -16,9 +21,8 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridrollup.llm.common import salted_lookup, staged
@@ -28,6 +32,8 @@ from gridrollup.llm.shingles import Shingler
 # Shingles in one block of a region: two blocks meet in one task.
 BLOCK_SHINGLES = 3_000_000
 PIVOTS = 12
+# Documents of a large region that all of its blocks hold.
+CENTRES = 16
 
 
 def _in_common(spare: int) -> int:
@@ -64,8 +70,12 @@ def _described(docs: DataFrame, size: int, percent: int) -> DataFrame:
         describe, "doc_id bigint, n bigint, digest binary, firsts array<bigint>")
 
 
+def _blocks(shingles: Column) -> Column:
+    return F.ceil(shingles / BLOCK_SHINGLES).cast("int")
+
+
 def _regions(sets: DataFrame, percent: int) -> DataFrame:
-    """doc_id and region of all documents that may be linked with another.
+    """doc_id, n and region of all documents that may be linked with another.
 
     Among the first shingles, those in one document only link nothing.  Of the
     others a document needs the rarest: as many as it can hold without having
@@ -84,26 +94,50 @@ def _regions(sets: DataFrame, percent: int) -> DataFrame:
     pivots = staged(rarest, "pivots")
     first = pivots.groupBy("shingle").agg(F.min("doc_id").alias("b"))
     together = connected_components(pivots.join(first, "shingle").select(F.col("doc_id").alias("a"), "b"))
-    return together.select(F.col("node").alias("doc_id"), F.col("component").alias("region"))
+    regions = staged(together.select(F.col("node").alias("doc_id"), F.col("component").alias("region"))
+                     .join(sets.select("doc_id", "n"), "doc_id").select("doc_id", "n", "region"), "regions")
+    wide = regions.groupBy("region").agg(F.sum("n").alias("total")).where(F.col("total") > BLOCK_SHINGLES)
+    return regions if wide.isEmpty() else _kept_apart(regions, wide, pivots)
+
+
+def _kept_apart(regions: DataFrame, wide: DataFrame, pivots: DataFrame) -> DataFrame:
+    """``regions`` with those of ``wide`` (region, total) split into one region for each pivot.
+
+    Pivots with the same documents are one region.  A region stays whole if its
+    pivots have so many documents in common that they would be more to compare.
+    """
+    held = staged(pivots.join(regions, "doc_id").join(wide, "region"), "wide-regions")
+    parts = staged(held.groupBy("region", "total", "shingle")
+                   .agg(F.count("*").alias("members"), F.sum("n").alias("part"), F.bit_xor(F.xxhash64("doc_id")).alias("who"))
+                   .where("members > 1")
+                   .groupBy("region", "total", "members", "part", "who").agg(F.min("shingle").alias("shingle")), "parts")
+    split = staged(parts.groupBy("region", "total").agg(F.sum(F.col("part") * _blocks(F.col("part"))).alias("cost"))
+                   .where(F.col("cost") < F.col("total") * _blocks(F.col("total"))).select("region"), "split-regions")
+    apart = (held.join(parts.select("region", "shingle"), ["region", "shingle"], "left_semi")
+             .join(split, "region", "left_semi")
+             .select("doc_id", "n", F.xxhash64("region", "shingle").alias("region")))
+    return staged(regions.join(split, "region", "left_anti").select("doc_id", "n", "region").union(apart), "regions")
 
 
 class _Groups:
-    """Union-find over positions; the root is the smallest."""
+    """Union-find over positions; the root is the smallest.  Positions of one label start as a group."""
 
-    def __init__(self, n: int):
-        self.root = np.arange(n)
+    def __init__(self, labels: np.ndarray):
+        _, first, label = np.unique(labels, return_index=True, return_inverse=True)
+        self.root = first[label]
 
     def join(self, i: int, others: np.ndarray) -> None:
         roots = np.unique(self.root[np.append(others, i)])
         self.root[np.isin(self.root, roots[1:])] = roots[0]
 
 
-def join_region(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set, the position of the first set reachable by links.
+def join_region(sets: list[np.ndarray], percent: int, labels: np.ndarray) -> np.ndarray:
+    """For each set, the position of the first set reachable by links; sets of one label are known to be linked.
 
     Every set that is compared with the others becomes a pivot.  A set needs no
     comparison when each set outside its group is so much nearer or farther
-    from some pivot that the two can't be linked.
+    from some pivot that the two can't be linked.  Nor do the sets of the most
+    frequent label, since all others are compared with them.
     """
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
@@ -113,9 +147,12 @@ def join_region(sets: list[np.ndarray], percent: int) -> np.ndarray:
     starts = np.searchsorted(token[order], np.arange(token.max() + 2))
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     reach = 1 - percent / 100 + 1e-9
-    groups = _Groups(n)
+    groups = _Groups(labels)
+    compared = groups.root != np.bincount(groups.root).argmax()
     pivots: list[np.ndarray] = []
     for i in np.argsort(-sizes, kind="stable"):
+        if not compared[i]:
+            continue
         near = groups.root != groups.root[i]
         near &= (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i]))
         for distance in pivots:
@@ -130,37 +167,54 @@ def join_region(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return groups.root
 
 
-def _links(docs: DataFrame, regions: DataFrame, size: int, percent: int) -> DataFrame:
-    """Edges (a, b) that connect the documents of each region as their links do."""
-    sized = regions.groupBy("region").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"),
-                                          F.count("*").alias("members")).where("members > 1").drop("members")
-    members = regions.join(sized, "region")
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    texts = docs.select("doc_id", "text").join(members.select("doc_id", "region", "blocks", block.alias("block")), "doc_id")
+def _joined(docs: DataFrame, places: DataFrame, size: int, percent: int) -> DataFrame:
+    """Edges (a, b) that connect documents as their links do, among those of each place.
 
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler(size)
-        for batch in batches:
-            found = [s.tobytes() for s in shingler([t.as_py() for t in batch.column(1)])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *batch.columns[2:], pa.array(found, pa.binary())],
-                                             names=["doc_id", "region", "blocks", "block", "shingles"])
-
-    sets = texts.mapInArrow(shingle, "doc_id bigint, region bigint, blocks int, block int, shingles binary")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    pairs = sets.withColumn("other", other).where("blocks = 1 OR block != other").withColumns(
-        {"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-
-    def join(pair: pd.DataFrame) -> pd.DataFrame:
-        pair = pair.sort_values("doc_id")
-        ids = pair["doc_id"].to_numpy()
-        first = join_region([np.frombuffer(s, dtype=np.uint64) for s in pair["shingles"]], percent)
+    ``places`` has doc_id, label (equal for documents known to be linked), and
+    region, block and part, which name a place.
+    """
+    shingler = Shingler(size)
+
+    def join(place: pa.Table) -> pa.Table:
+        place = place.sort_by("doc_id")
+        ids = place["doc_id"].to_numpy()
+        first = join_region(list(shingler(place["text"].to_pylist())), percent, place["label"].to_numpy())
         linked = first != np.arange(len(ids))
-        return pd.DataFrame({"a": ids[linked], "b": ids[first[linked]]})
+        return pa.table({"a": ids[linked], "b": ids[first[linked]]})
 
-    return pairs.select("doc_id", "shingles", "region", "low", "high").groupBy("region", "low", "high").applyInPandas(
+    return docs.select("doc_id", "text").join(places, "doc_id").groupBy("region", "block", "part").applyInArrow(
         join, "a bigint, b bigint")
 
 
+def _links(docs: DataFrame, regions: DataFrame, size: int, percent: int) -> DataFrame:
+    """Edges (a, b) that connect the documents of each region as their links do."""
+    sized = regions.groupBy("region").agg(_blocks(F.sum("n")).alias("blocks"), F.count("*").alias("members")).where("members > 1")
+    members = regions.join(sized.drop("members"), "region").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    place = ["doc_id", "label", "region", "block", "part"]
+    alone = members.withColumns({"label": F.col("doc_id"), "part": F.lit(0)}).select(place)
+    large = members.where("blocks > 1")
+    if large.isEmpty():
+        return _joined(docs, alone, size, percent)
+
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    centres = (large.groupBy("region", "blocks", F.pmod(F.xxhash64("doc_id", F.lit(0)), F.lit(CENTRES)))
+               .agg(F.min("doc_id").alias("doc_id")).withColumn("block", every_block))
+    within = staged(_joined(docs, alone.union(centres.select("doc_id", F.col("doc_id").alias("label"), "region", "block", F.lit(0)))
+                            .distinct(), size, percent), "block-links")
+
+    groups = connected_components(within)
+    known = staged(large.join(groups, F.col("doc_id") == F.col("node"), "left")
+                   .withColumn("label", F.coalesce("component", "doc_id")).drop("node", "component"), "block-groups")
+    largest = (known.groupBy("region", "label").agg(F.sum("n").alias("held"))
+               .groupBy("region").agg(F.max_by("label", "held").alias("largest")))
+    rest = staged(known.join(largest, "region").where("label != largest").drop("largest"), "outside")
+    parts = rest.groupBy("region").agg(_blocks(F.sum("n")).alias("parts"))
+    met = known.join(parts, "region").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    sent = (rest.join(parts, "region").withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(1)), "parts").cast("int"))
+            .withColumn("block", every_block))
+    return within.union(_joined(docs, met.select(place).union(sent.select(place)).distinct(), size, percent))
+
+
 def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group ``docs`` (doc_id, text) by links between shingle sets of ``size`` words.
 
@@ -174,9 +228,8 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     classes = staged(described.where("n > 0 AND doc_id IS NOT NULL").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "set-classes")
     distinct = described.join(classes.select("doc_id", "digest"), ["doc_id", "digest"], "left_semi")
-    regions = staged(_regions(distinct.select("doc_id", "n", "firsts"), percent), "regions")
-    sized = regions.join(distinct.select("doc_id", "n"), "doc_id")
-    groups = connected_components(_links(docs, sized, size, percent))
+    regions = _regions(distinct.select("doc_id", "n", "firsts"), percent)
+    groups = connected_components(_links(docs, regions, size, percent))
     named = (classes.join(groups, F.col("doc_id") == F.col("node"), "left")
              .where("copies > 1 OR component IS NOT NULL")
              .select("digest", F.coalesce("component", "doc_id").alias("component_id")))

@@ -43,5 +43,17 @@ def test_equals_all_pairs(spark, monkeypatch, block, size, percent):
         assert {r.doc_id for r in kept.collect()} == {g for _, g in expected.values()}
 
 
+@pytest.mark.parametrize("words", [8, 200])
+def test_texts_of_common_shingles(spark, monkeypatch, words):
+    """Texts that are hardly linked but share many shingles; few words give regions of one pivot, many give none."""
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 300)
+    rng = random.Random(words)
+    rows = [(i, " ".join(f"w{rng.randrange(words)}" for _ in range(rng.choice((3, 12, 30))))) for i in range(300)]
+    rows += [(1000 + i, f"{text} again") for i, text in rows[::10]]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.link_documents(docs, 2, 80).collect()}
+    assert found == _all_pairs(rows, 2, 80)
+
+
 def test_no_documents(spark):
     assert jaccard_join.link_documents(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
