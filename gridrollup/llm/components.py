@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridrollup.llm.common import staged
+from gridrollup.llm.common import salted_lookup, staged
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,10 +21,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         both = now.union(now.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        larger = staged(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        # A node may have links to a large part of all others.
+        larger = staged(salted_lookup(both.where("b > a"), least, ["a"], F.col("b"), "inner").select(F.col("b").alias("a"), F.col("least").alias("b"))
                         .distinct(), "edges")
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        tied = larger.join(least, "a")
+        tied = salted_lookup(larger, least, ["a"], F.col("b"), "inner")
         now = staged(tied.select(F.col("b").alias("a"), F.col("least").alias("b"))
                      .union(least.select("a", F.col("least").alias("b"))).where("a != b").distinct(), "edges")
         state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
