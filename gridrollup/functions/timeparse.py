@@ -1,11 +1,10 @@
 """Event-time text to whole-second UTC timestamps.
 
 Producers send several spellings of the same instant.  Each accepted shape is
-recognised by an anchored pattern first, rewritten to one canonical text with
-an explicit offset, and only then parsed with a strict pattern.  Guarding by
-shape matters: a bare lenient parser reads a time of day as today's date and
-mis-reads day-first dates.  Anything else, and any impossible calendar date,
-gives NULL.
+recognised by an anchored pattern first, rewritten to ISO form if it has another,
+and only then cast to a timestamp.  Guarding by shape matters: the bare cast
+reads a time of day as today's date and accepts partial dates.  Anything else,
+and any impossible calendar date, gives NULL.
 
 Accepted shapes (surrounding white space ignored; fractions dropped, never
 rounded):
@@ -25,7 +24,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
-ISO_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?$"
 EPOCH_PATTERN = r"^\d{10}$"
 COMPACT_PATTERN = r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})$"
 RFC1123_PATTERN = r"^[A-Za-z]{3}, (\d{2}) ([A-Za-z]{3}) (\d{4}) (\d{2}:\d{2}:\d{2}) GMT$"
@@ -33,8 +32,6 @@ DAY_FIRST_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}:\d{2}:\d{2})$"
 # English month abbreviations used by RFC 1123 dates, January first.
 MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun",
                        "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
-# No offset in the text means the session zone, which jobs pin to UTC.
-_CANONICAL_FORMAT = "yyyy-MM-dd HH:mm:ss[XXX]"
 
 
 def strip_text(text: Column) -> Column:
@@ -43,8 +40,7 @@ def strip_text(text: Column) -> Column:
 
 
 def canonical_time_text(s: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` plus any offset (``Z``, ``±hh:mm``) for the
-    calendar shapes of a stripped text, else NULL.
+    """ISO text for the calendar shapes of a stripped text, else NULL.
 
     Only the branch whose shape matches evaluates its extractions.
     """
@@ -57,7 +53,7 @@ def canonical_time_text(s: Column) -> Column:
         g(RFC1123_PATTERN, 3), F.lit("-"), F.lpad(month_no.cast("string"), 2, "0"), F.lit("-"),
         g(RFC1123_PATTERN, 1), F.lit(" "), g(RFC1123_PATTERN, 4),
     )
-    return (F.when(s.rlike(ISO_PATTERN), F.regexp_replace(s, ISO_PATTERN, "$1 $2$3"))
+    return (F.when(s.rlike(ISO_PATTERN), s)
             .when(s.rlike(DATE_PATTERN), F.concat(s, F.lit(" 00:00:00")))
             .when(s.rlike(COMPACT_PATTERN), F.regexp_replace(s, COMPACT_PATTERN, "$1-$2-$3 $4:$5:$6"))
             .when(s.rlike(RFC1123_PATTERN), F.when(month_no > 0, rfc))
@@ -69,7 +65,8 @@ def parse_stripped_time(s: Column) -> Column:
 
     Pass a column reference: the text is used by several branches.
     """
-    from_calendar = F.try_to_timestamp(canonical_time_text(s), F.lit(_CANONICAL_FORMAT))
+    # No offset in the text means the session zone, which jobs pin to UTC.
+    from_calendar = canonical_time_text(s).try_cast("timestamp")
     from_epoch = F.timestamp_seconds(s.try_cast("long"))
     parsed = F.when(s.rlike(EPOCH_PATTERN), from_epoch).otherwise(from_calendar)
     return F.date_trunc("second", parsed)
