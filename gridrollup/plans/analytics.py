@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridrollup.functions.buckets import MICROS, bucket_start
 from gridrollup.plans.batch import conform_readings
 from gridrollup.plans.inputs import open_inputs, stream_readings
+from gridrollup.session import work_dir
 from gridrollup.sources.tables import scan_table
 
 MEASURES = ("megawatts", "pool_price_cad", "grid_frequency_hz")
@@ -96,6 +97,10 @@ def outliers(readings: DataFrame, k: float = 3.0) -> DataFrame:
     spread = F.lit(float(k)) * (F.col("q3") - F.col("q1"))
     limits = quartiles.select(F.col("measure").alias("_measure"), F.col("asset_type").alias("_asset_type"),
                               (F.col("q1") - spread).alias("lower_limit"), (F.col("q3") + spread).alias("upper_limit"))
+    # Stored, so that Spark knows how few they are and sends them to the readings.
+    path = work_dir(readings.sparkSession, "outlier-limits")
+    limits.write.parquet(path)
+    limits = readings.sparkSession.read.schema(limits.schema).parquet(path)
     same = (F.col("measure") == F.col("_measure")) & F.col("asset_type").eqNullSafe(F.col("_asset_type"))
     return (values.join(limits, same)
             .filter((F.col("value") < F.col("lower_limit")) | (F.col("value") > F.col("upper_limit")))
