@@ -14,7 +14,7 @@ TABLES = ("grid_readings", "grid_messages", "fact_hourly_prior", "fact_minutely_
 SLOW = {"refresh_hourly_runs", "refresh_minutely_runs", "stream_ingest_raw", "stream_rejects",
         "stream_minutely_summary", "stream_hourly_fact_live", "stream_minutely_fact_live"}
 JOBS = {name: getattr(mod, name) for mod in (batch, facts, messages, series, streams)
-        for name in reference_sql() if hasattr(mod, name)}
+        for name in reference_sql() if getattr(getattr(mod, name, None), "__module__", None) == mod.__name__}
 
 
 def _cases():
