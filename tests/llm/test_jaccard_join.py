@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from gridrollup.llm import jaccard_join
+from gridrollup.llm import components, jaccard_join
 
 
 def _all_pairs(rows, size, percent):
@@ -57,3 +57,18 @@ def test_texts_of_common_shingles(spark, monkeypatch, words):
 
 def test_no_documents(spark):
     assert jaccard_join.link_documents(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_nodes_are_not_sent_through_the_driver(spark, monkeypatch):
+    plans = []
+    staged = components.staged
+
+    def recorded(df, purpose):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return staged(df, purpose)
+
+    monkeypatch.setattr(components, "staged", recorded)
+    edges = spark.createDataFrame([(1, 2), (2, 3), (7, 8)], "a bigint, b bigint")
+    assert {tuple(r) for r in components.connected_components(edges).collect()} == {(1, 1), (2, 1), (3, 1), (7, 7), (8, 7)}
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("BroadcastHashJoin" in plan for plan in plans)
