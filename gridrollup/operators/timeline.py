@@ -14,8 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridrollup.functions.buckets import MICROS, bucket_start
+from gridrollup.session import work_dir
 
 SERIES = ("region_id", "asset_type")
+# Times that one task puts in order.
+TASK_TIMES = 500_000
 
 
 def following_time(readings: DataFrame, series: Sequence[str]) -> DataFrame:
@@ -67,11 +70,18 @@ def nearest_in_time(left: DataFrame, right: DataFrame, series: Sequence[str], ch
     of rows with equal time the greatest struct counts, and of two equally near
     times the earlier.  Every row of ``left`` gives a row, with a null where the
     series has none in ``right``.  Keys and times of ``left`` must not be null.
+    All times are stored once, which reads ``right`` once and tells how many
+    tasks are needed to keep each of them small.
     """
     keys = [*series, "_hour"]
     right = right.groupBy(*series, "recorded_at").agg(F.max(chosen).alias("hit"))
     asked = left.select(*series, "recorded_at").distinct().withColumn("hit", F.lit(None).cast(right.schema["hit"].dataType))
+    spark, path = left.sparkSession, work_dir(left.sparkSession, "times")
     times = right.unionByName(asked).withColumn("_hour", bucket_start("recorded_at", "hour"))
+    times.write.parquet(path)
+    stored = spark.read.schema(times.schema).parquet(path)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), stored.count() // TASK_TIMES + 1)
+    times = stored.repartition(tasks, *keys)
 
     # One row per series and hour: the last row before the hour and the first after it.
     hours = times.groupBy(*keys).agg(F.min("hit").alias("first"), F.max("hit").alias("last"))

@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
+from gridrollup.operators import timeline
 from gridrollup.operators.change_points import best_cut, level_shifts
 from gridrollup.operators.clipping import clipped_baseline
 from gridrollup.operators.sessions import merge_sessions
@@ -110,3 +111,13 @@ def test_sessions_merge_in_any_order(spark):
     parts = merged(merged(sessions(events[:100])).unionByName(sessions(events[200:]))).unionByName(merged(sessions(events[100:200])))
     found = merged(parts).select("k", F.unix_seconds("first_at"), F.unix_seconds("last_at"), "n").collect()
     assert sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_nearest_in_time_takes_more_tasks_for_more_times(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "TASK_TIMES", 2)
+    rows = spark.range(40).selectExpr("'N' AS region_id", "'wind' AS asset_type", "timestamp_seconds(id * 1000) AS recorded_at")
+    live = rows.filter("unix_seconds(recorded_at) % 3000 = 0")
+    found = timeline.nearest_in_time(rows, live, timeline.SERIES, F.struct("recorded_at"))
+    gaps = [r[0] for r in found.orderBy("recorded_at").selectExpr("unix_seconds(nearest.recorded_at) - unix_seconds(recorded_at)").collect()]
+    assert gaps == [(0, -1000, 1000)[i % 3] for i in range(40)]
+    assert ", 28), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
