@@ -2,6 +2,7 @@
 
 import random
 
+from gridrollup.llm import licenses
 from gridrollup.llm.licenses import LicenceClassifier
 
 
@@ -14,3 +15,12 @@ def test_finds_notices_it_was_not_shown(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, family int")
     found = {(r.doc_id, r.sentence_no, r.family) for r in LicenceClassifier(docs).scan(docs).where("confirmed").collect()}
     assert found == {(200, 1, "mit"), (200, 2, "proprietary"), (203, 0, "gpl")}
+
+
+def test_learns_from_all_documents(spark, monkeypatch):
+    kept = {}
+    staged = licenses.staged
+    monkeypatch.setattr(licenses, "staged", lambda df, purpose: kept.setdefault(purpose, staged(df, purpose)))
+    docs = spark.range(1500).selectExpr("id AS doc_id", "concat('The river walked slowly past house ', id, '.') AS text")
+    LicenceClassifier(docs)
+    assert sum(r.n for r in kept["ordinary-sentences"].collect()) == 1500
