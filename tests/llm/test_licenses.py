@@ -24,3 +24,10 @@ def test_learns_from_all_documents(spark, monkeypatch):
     docs = spark.range(1500).selectExpr("id AS doc_id", "concat('The river walked slowly past house ', id, '.') AS text")
     LicenceClassifier(docs)
     assert sum(r.n for r in kept["ordinary-sentences"].collect()) == 1500
+
+
+def test_splits_each_sentence_into_words_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "A short story.\nReleased under the MIT License.")], "doc_id bigint, text string")
+    LicenceClassifier(docs).scan(docs).explain(mode="extended")
+    optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert optimized.count("split(lower(") == 1
