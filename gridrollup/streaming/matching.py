@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,21 +26,40 @@ TIME = ("region_id", "asset_type", "recorded_at")
 LINES = ("topic string, topic_partition int, msg_offset bigint, line_no int, recorded_at timestamp, "
          "region_id string, asset_type string")
 COUNTS = "region_id string, asset_type string, recorded_at timestamp, n bigint"
+# Least length of the slots in which readings are totalled.
+SLOT_SECONDS = 900
 
 
 def count_near(times: DataFrame, counts: DataFrame, seconds: int) -> DataFrame:
     """Sum of ``counts.n`` within ``seconds`` of each of ``times``, both ends included; no row for none.
 
-    Both have one row per region, asset type and time.  They meet in slots of
-    time, so a region with most readings is spread over as many tasks as it has slots.
+    Both have one row per region, asset type and time.  Each time takes the
+    running total at the end of its span less that before its start, so the
+    work grows with the rows, however many lie close together.  Totals run
+    within slots of time, so a region with most readings is spread over as many
+    tasks as it has slots; a span reaches over two slots at most.
     """
-    reach, slot = seconds * MICROS, max(2 * seconds, 1) * MICROS
+    reach, slot = seconds * MICROS, max(2 * seconds, SLOT_SECONDS) * MICROS
     at = F.unix_micros("recorded_at")
-    asked = times.select(*TIME, at.alias("at"), F.floor(at / slot).alias("slot"))
-    near = counts.select("region_id", "asset_type", "n", at.alias("counted_at"), F.explode(F.array_distinct(F.array(
-        F.floor((at - reach) / slot), F.floor((at + reach) / slot)))).alias("slot"))
-    return (asked.join(near, ["region_id", "asset_type", "slot"]).filter(F.abs(F.col("at") - F.col("counted_at")) <= reach)
-            .groupBy(*TIME).agg(F.sum("n").alias("n")))
+    first, last = at - reach, at + reach
+
+    def slot_of(place: Column) -> Column:
+        """The start of the slot that holds ``place``."""
+        return place - F.pmod(place, F.lit(slot))
+
+    def total(place: Column, with_it: bool, sign: int) -> Column:
+        """Ask for the running total before ``place``, or up to and with it."""
+        return F.struct(slot_of(place).alias("slot"), place.alias("at"), F.lit(2 if with_it else 0).alias("turn"),
+                        F.lit(sign).alias("sign"))
+
+    start, end = total(first, False, -1), total(last, True, 1)
+    asked = times.select(*TIME, F.inline(F.when(slot_of(first) == slot_of(last), F.array(start, end)).otherwise(
+        F.array(start, total(slot_of(last) - 1, True, 1), end))), F.lit(0).cast("long").alias("n"))
+    counted = counts.select(*TIME, slot_of(at).alias("slot"), at.alias("at"), F.lit(1).alias("turn"), F.lit(0).alias("sign"), "n")
+    so_far = Window.partitionBy("region_id", "asset_type", "slot").orderBy("at", "turn").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (asked.unionByName(counted).withColumn("total", F.sum("n").over(so_far)).filter("sign != 0")
+            .groupBy(*TIME).agg(F.sum(F.col("sign") * F.col("total")).alias("n")).filter("n > 0"))
 
 
 @dataclass

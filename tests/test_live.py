@@ -6,6 +6,7 @@ import math
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridrollup.plans import streams
@@ -13,7 +14,7 @@ from gridrollup.plans.inputs import stream_readings
 from gridrollup.schemas import READINGS_INPUT
 from gridrollup.streaming.episodes import SilenceSink, SpikeSink
 from gridrollup.streaming.ingest import QuantileFactSink, process_batch
-from gridrollup.streaming.matching import FeedMatch
+from gridrollup.streaming.matching import COUNTS, FeedMatch, count_near
 from tests.conftest import messages_frame
 
 START = dt.datetime(2024, 2, 1)
@@ -109,3 +110,25 @@ def test_feeds_match_in_any_order_and_after_replays(spark, scratch):
             for _ in range(2):
                 match.write(spark, messages.filter(some), readings.filter(loaded), batch_id)
         assert sorted((r.msg_offset, r.confirmations) for r in match.read(spark).collect()) == expected, name
+
+
+@pytest.mark.parametrize("seconds", [0, 1, 60, 2000])
+def test_readings_near_a_time_are_counted_without_pairing_them(spark, capsys, seconds):
+    rng = random.Random(seconds)
+
+    def rows(size):
+        # Made-up times around the start of a slot, before 1970 and in a year of more digits than a double holds.
+        micros = {(rng.choice("NS"), rng.choice([0, -86_400, 10**11]) * 10**6 + rng.randrange(-3000, 3000) * 500_000) for _ in range(size)}
+        return [(region, at, rng.randrange(1, 4)) for region, at in sorted(micros)]
+
+    def frame(some):
+        return spark.createDataFrame(some, "region_id string, at long, n long").selectExpr(
+            "region_id", "'GAS' AS asset_type", "timestamp_micros(at) AS recorded_at", "n").to(spark.createDataFrame([], COUNTS).schema)
+
+    times, counts = rows(300), rows(900)
+    found = count_near(frame(times), frame(counts), seconds)
+    near = {(region, at): sum(n for r, t, n in counts if r == region and abs(t - at) <= seconds * 10**6) for region, at, _ in times}
+    assert {(r.region_id, r.at): r.n for r in found.selectExpr("region_id", "unix_micros(recorded_at) AS at", "n").collect()} == {
+        k: n for k, n in near.items() if n}
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
