@@ -77,3 +77,13 @@ def test_documents(spark, monkeypatch):
     assert Counter((*tuple(r)[:5], round(r.base_score, 3)) for r in found) == expected
     assert all(r.score <= 0 for r in found)
     assert class_model.score_documents(docs.limit(0), F.lit(False)).count() == 0
+
+
+def test_rare_words_that_end_alike_are_told_apart_by_their_use(spark):
+    rng = random.Random(2)
+    texts = [f"the {rng.choice(['cat', 'dog', f'n{i % 40}xx', f'n{i % 37}xx'])} to {rng.choice(['run', 'sit', f'v{i % 40}xx', f'v{i % 37}xx'])}"
+             for i in range(2000)] + ["the n5xx to v7xx", "the v7xx to n5xx"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = class_model.score_documents(docs, F.col("doc_id") >= 2000, classes=8, share=1 / 50)
+    score = {r.doc_id: r.score for r in found.where("held_out").collect()}
+    assert score[2000] > score[2001] + 2
