stream_latest_readings: don't persist lines that one sink reads once

Symptom: A stream with a single sink wrote every decoded line, its text included, to the block cache and read it back once.
Evidence: stream_latest_readings over 0.06 GB had 4 InMemoryTableScan in its plan, one per micro-batch, each behind a stage of its own that filled the cache.
Fix: process_batch persists the decoded lines only for several sinks or the strict check; a single sink reads them as they are decoded.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1248 -> 712 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.07 -> 3.58 GB, longest task 34 -> 18 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 5323 -> 2702 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 42.43 -> 21.46 GB, longest task 122 -> 74 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1161 -> 823 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.07 -> 3.58 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -1,9 +1,9 @@
 """Stream ingest: decode every micro-batch once and hand it to table sinks.
 
 Each micro-batch of topic records is decoded (lines, JSON, event times,
-measures), persisted, and passed to every configured sink.  Append-style
-sinks write with dynamic partition overwrite into a partition named by the
-micro-batch id, so when Spark replays a batch after a failure the rewrite
+measures) and passed to every configured sink; it is persisted when several
+read it.  Append-style sinks write with dynamic partition overwrite into a
+partition named by the micro-batch id, so when Spark replays a batch after a failure the rewrite
 replaces exactly what the first attempt wrote; merging sinks stamp what they
 merged with the batch id.  Either way, replaying changes nothing.  Batch ids restart with a
 new checkpoint folder, so a table must always be fed through the same
@@ -330,8 +330,15 @@ class RefreshSink(BatchSink):
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, sinks: Sequence[BatchSink],
                   strict: bool = False) -> None:
-    """Decode one micro-batch once and feed every sink."""
-    decoded = decode_messages(batch, with_line=True).persist()
+    """Decode one micro-batch once and feed every sink.
+
+    The lines are persisted only if they are read again: by a further sink or
+    the strict check.  A sink that reads them more than once must persist what
+    it needs of them.
+    """
+    decoded = decode_messages(batch, with_line=True)
+    if strict or len(sinks) > 1:
+        decoded.persist()
     try:
         if strict:
             bad = decoded.filter(F.col("reject_reason").isNotNull()).limit(1).collect()

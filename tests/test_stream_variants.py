@@ -9,7 +9,7 @@ from gridrollup.operators.refresh import refresh_fact
 from gridrollup.sources.tables import read_fact
 from gridrollup.sources.topic import read_topic
 from gridrollup.streaming.ingest import (
-    RawSink, ReferenceMinutelySink, RefreshSink, process_batch, publish_stream, watermarked_minutely,
+    BatchSink, RawSink, ReferenceMinutelySink, RefreshSink, process_batch, publish_stream, watermarked_minutely,
 )
 from tests.conftest import messages_frame
 
@@ -34,6 +34,19 @@ def test_reference_minutely_merge_adds_means(spark, scratch):
     assert got[("23:58", "NORTH")] == (200.0, 1)
 
 
+def test_lines_are_persisted_only_for_several_readers(spark):
+    kept = []
+
+    class Look(BatchSink):
+        def write(self, spark, decoded, batch_id):
+            kept.append(decoded.storageLevel.useMemory)
+
+    process_batch(spark, messages_frame(spark, B0), 0, [Look()])
+    process_batch(spark, messages_frame(spark, B0), 1, [Look(), Look()])
+    process_batch(spark, messages_frame(spark, B0), 2, [Look()], strict=True)
+    assert kept == [False, True, True, True]
+
+
 def test_refresh_after_every_batch(spark, scratch):
     raw = RawSink(f"{scratch}/raw")
     sinks = [raw, RefreshSink(raw, "minute", f"{scratch}/fm", 300), RefreshSink(raw, "hour", f"{scratch}/fh", 0)]
