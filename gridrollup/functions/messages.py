stream_rejects: decode each message line without repeated work

Symptom: Decoding took most of the time of stream_rejects, although each micro-batch is decoded only once.
Evidence: Two regular expressions rewrote every body, also those of one trimmed object; each measure's kind was matched twice a line, and its number turned into text that nothing used. Each of the four decoding stages took 14 to 16 s of task time.
Fix: Bodies that run from brace to brace in one line skip the rewrites; a measure's kind is matched once, and its text is read only if it is a string.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1239 -> 991 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.08 -> 7.08 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 5358 -> 3665 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 42.50 -> 42.50 GB, longest task 117 -> 81 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1221 -> 715 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.08 -> 7.08 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -46,9 +46,12 @@ def _tidy_body(c: Column) -> Column:
 
     Two regular-expression rewrites (collapse white space and blank lines
     around every line feed, then trim the ends): code-generated, no
-    per-element lambda.
+    per-element lambda.  They would leave a body unchanged that runs from brace
+    to brace in one line, as most do, so those skip them.
     """
-    return F.regexp_replace(F.regexp_replace(c, _LINE_BREAK, "\n"), r"^\s+|\s+$", "")
+    tidy_already = c.startswith("{") & c.endswith("}") & ~c.contains("\n")
+    return F.when(tidy_already, c).otherwise(
+        F.regexp_replace(F.regexp_replace(c, _LINE_BREAK, "\n"), r"^\s+|\s+$", ""))
 
 
 def body_lines(value: Column | str) -> Column:
@@ -139,15 +142,14 @@ def decode_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
                       parse_stripped_time(F.col("_tt")).alias("_recorded_at"),
                       *[c for m in ("_mw", "_price") for c in (
                           _absent(F.col(m)).alias(f"{m}_absent"),
-                          F.schema_of_variant(m).alias(f"{m}_kind"),
-                          F.try_variant_get(m, "$", "string").alias(f"{m}_text"),
+                          F.schema_of_variant(m).rlike(_NUMERIC_VARIANT).alias(f"{m}_numeric"),
+                          _variant_string(F.col(m)).alias(f"{m}_text"),
                           F.try_variant_get(m, "$", "float").alias(f"{m}_num"))]))
 
     def measure(m: str) -> tuple[Column, Column]:
-        absent, kind = F.col(f"{m}_absent"), F.col(f"{m}_kind")
+        absent, numeric = F.col(f"{m}_absent"), F.col(f"{m}_numeric")
         text, num = F.col(f"{m}_text"), F.col(f"{m}_num")
-        numeric = kind.rlike(_NUMERIC_VARIANT)
-        decimal_text = (kind == "STRING") & text.rlike(DECIMAL_TEXT)
+        decimal_text = F.coalesce(text.rlike(DECIMAL_TEXT), F.lit(False))
         value = (F.when(absent, F.lit(0.0).cast("float"))
                  .when(numeric, num)
                  .when(decimal_text, text.try_cast("float")))

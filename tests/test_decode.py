@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from gridrollup.functions.messages import decode_messages, encode_readings
+from gridrollup.functions.messages import decode_messages, encode_readings, explode_lines
 from tests.conftest import messages_frame
 
 GOOD = '{"recorded_at": "2024-01-31T23:58:20", "region_id": "NORTH", "asset_type": "WIND", "megawatts": 200, "pool_price_cad": 40.5}'
@@ -57,6 +57,26 @@ def test_decode_rules(spark):
     assert rows[(1, 1)][7].microsecond == 0
 
 
+def test_lines_of_odd_bodies(spark):
+    # Made-up bodies around the edge of what needs no trimming.
+    lines = {
+        "{}": ["{}"], " {}": ["{}"], "{} ": ["{}"], "{}\n": ["{}"], "{}\r\n \n{}": ["{}", "{}"], "{ \n }": ["{", "}"],
+        "{ \r }": ["{ \r }"], "{": ["{"], "}": ["}"], "{}\u2028": ["{}\u2028"], "{} \x0b": ["{}"], "": [], "\n": [], None: [],
+    }
+    found = {i: [] for i in range(len(lines))}
+    for r in explode_lines(messages_frame(spark, list(lines))).orderBy("msg_offset", "line_no").collect():
+        found[r.msg_offset].append(r.line)
+        assert r.line_no == len(found[r.msg_offset])
+    assert list(found.values()) == list(lines.values())
+
+
+def test_each_line_is_typed_without_repeated_work(spark, capsys):
+    decode_messages(messages_frame(spark, BODIES)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("TINYINT|SMALLINT") == 2  # one test of the kind for each measure
+    assert "EndsWith(value" in plan  # bodies of one object skip the rewrites
+
+
 def test_encode_decode_round_trip(spark):
     readings = spark.createDataFrame(
         [("2024-01-31 23:58:20.123", "NORTH ", "GAS", 10.126, 20.0),
